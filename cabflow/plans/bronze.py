@@ -24,3 +24,11 @@ def to_bronze(raw: DataFrame, processed_at: dt.datetime | None = None) -> DataFr
         F.col("loaded_at").alias("_loaded_at"),
         stamp.alias("_bronze_processed_at"),
     )
+
+
+def to_bronze_with_clean_source(raw: DataFrame, processed_at: dt.datetime | None = None) -> DataFrame:
+    """The Bronze model with one more declared column: ``request_source_clean``
+    (trimmed, upper-cased, empty as NULL)."""
+    from cabflow.functions import normalize_text
+
+    return to_bronze(raw, processed_at).withColumn("request_source_clean", normalize_text("request_source"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.plans import reports, silver
+from cabflow.plans import bronze, gold, ingest, profiles, quality, reports, silver
 from cabflow.plans.layers import Layers
 from cabflow.session import run_folder
 
@@ -182,3 +182,204 @@ def request_source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_duration_quantiles_by_borough(spark: SparkSession, folder: str) -> DataFrame:
     return reports.duration_quantiles_by_borough(Layers(spark, folder).gold)
+
+
+# Quality ------------------------------------------------------------------------------------
+
+def _lookups(layers: Layers) -> dict[str, DataFrame]:
+    t = layers.tables
+    return {"taxi_zones": t.taxi_zones, "vendor_codes": t.vendor_codes, "rate_codes": t.rate_codes,
+            "payment_codes": t.payment_codes}
+
+
+def check_silver_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_silver_not_null(Layers(spark, folder).silver)
+
+
+def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    layers = Layers(spark, folder)
+    return quality.check_unique_keys(_lookups(layers), layers.silver, layers.gold)
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    layers = Layers(spark, folder)
+    return quality.check_accepted_values(layers.silver, layers.audit, layers.gold.dim_time)
+
+
+def check_fact_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_fact_relationships(Layers(spark, folder).gold)
+
+
+def check_fact_business_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_fact_business_rules(Layers(spark, folder).gold.fact)
+
+
+def reconcile_raw_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """RAW after applying the re-delivered files against Bronze built before them."""
+    layers = Layers(spark, folder)
+    raw_now = ingest.apply_reloads(layers.raw, layers.tables.trip_reloads)
+    return quality.reconcile_raw_bronze(raw_now, layers.bronze)
+
+
+def reconcile_classification(spark: SparkSession, folder: str) -> DataFrame:
+    layers = Layers(spark, folder)
+    return quality.reconcile_classification(layers.bronze, layers.summary, layers.silver)
+
+
+def reconcile_fact_silver(spark: SparkSession, folder: str) -> DataFrame:
+    layers = Layers(spark, folder)
+    return quality.reconcile_fact_silver(layers.silver, layers.gold.fact)
+
+
+def quality_gate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All 79 declared checks, layer by layer, with status and what a failure blocks."""
+    layers = Layers(spark, folder)
+    audit = _write_read(layers.audit, spark, "silver_audit")
+    silver_rows = silver.silver_trips(audit)
+    g = gold.build_gold(silver_rows, *_lookups(layers).values())
+    return quality.quality_gate_report(layers.raw, layers.bronze, _lookups(layers), audit, silver_rows,
+                                       silver.quality_summary(audit), g)
+
+
+# Profiles -----------------------------------------------------------------------------------
+
+def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.load_summary(Layers(spark, folder).raw)
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.null_profile(Layers(spark, folder).raw)
+
+
+def null_profile_by_payment(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.null_profile_by_payment(Layers(spark, folder).raw)
+
+
+def tail_profile_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.tail_profile_approx(Layers(spark, folder).raw)
+
+
+def tail_profile_exact(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.tail_profile_exact(Layers(spark, folder).raw)
+
+
+def key_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.audit_key_cardinality(Layers(spark, folder).audit)
+
+
+def condition_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.condition_profile(Layers(spark, folder).raw)
+
+
+def match_reversals(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.match_reversals(silver.standardize_trips(Layers(spark, folder).raw))
+
+
+def reversal_summary_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.reversal_summary_by_month(silver.standardize_trips(Layers(spark, folder).raw))
+
+
+def quality_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.quality_totals(Layers(spark, folder).summary)
+
+
+def rejection_rate_by_file_vendor(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.rejection_rate_by_file_vendor(Layers(spark, folder).audit)
+
+
+def late_record_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.late_record_profile(Layers(spark, folder).audit)
+
+
+def duplicate_rate_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.duplicate_rate_by_file(Layers(spark, folder).audit)
+
+
+def cross_file_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.cross_file_duplicates(Layers(spark, folder).audit)
+
+
+def approx_distinct_trips_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return profiles.approx_distinct_trips_by_month(Layers(spark, folder).audit)
+
+
+def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """One labelled row count per layer table, lookup and dimension."""
+    layers = Layers(spark, folder)
+    g = layers.gold
+    named = [
+        ("raw", layers.raw), ("bronze", layers.bronze), ("zones", layers.tables.taxi_zones),
+        ("vendors", layers.tables.vendor_codes), ("rate_codes", layers.tables.rate_codes),
+        ("payment_types", layers.tables.payment_codes), ("silver_audit", layers.audit),
+        ("silver_trips", layers.silver), ("quality_summary", layers.summary), ("fct_trips", g.fact),
+        ("dim_date", g.dim_date), ("dim_time", g.dim_time), ("dim_zone", g.dim_zone),
+        ("dim_vendor", g.dim_vendor), ("dim_rate_code", g.dim_rate_code),
+        ("dim_payment_type", g.dim_payment_type),
+    ]
+    return counts_of(named)
+
+
+def counts_of(named: list[tuple[str, DataFrame]]) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    out = None
+    for name, df in named:
+        part = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# Bronze, reloads and landing ----------------------------------------------------------------
+
+def build_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Full Bronze build from RAW, written partitioned by source file."""
+    target = run_folder(spark, "bronze")
+    ingest.refresh_bronze(spark, Layers(spark, folder).raw, target, full_refresh=True)
+    return ingest.read_bronze(spark, target)
+
+
+def apply_file_reloads(spark: SparkSession, folder: str) -> DataFrame:
+    """RAW (written partitioned by file) with the re-delivered files replaced whole."""
+    layers = Layers(spark, folder)
+    target = run_folder(spark, "raw")
+    layers.raw.write.partitionBy("source_file").parquet(target)
+    ingest.write_reloads(spark, layers.tables.trip_reloads, target)
+    return ingest.read_raw(spark, target)
+
+
+def reload_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    layers = Layers(spark, folder)
+    return ingest.reload_changes(layers.raw, layers.tables.trip_reloads)
+
+
+def refresh_bronze_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze built from RAW, then refreshed after the re-deliveries: only changed files are rewritten."""
+    layers = Layers(spark, folder)
+    raw_target, bronze_target = run_folder(spark, "raw"), run_folder(spark, "bronze")
+    layers.raw.write.partitionBy("source_file").parquet(raw_target)
+    ingest.refresh_bronze(spark, ingest.read_raw(spark, raw_target), bronze_target)
+    ingest.write_reloads(spark, layers.tables.trip_reloads, raw_target)
+    ingest.refresh_bronze(spark, ingest.read_raw(spark, raw_target), bronze_target)
+    return ingest.read_bronze(spark, bronze_target)
+
+
+def widen_bronze_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Incremental Bronze after the model gains ``request_source_clean``: rebuilt files
+    carry it, rows of untouched files read NULL."""
+    layers = Layers(spark, folder)
+    raw_target, bronze_target = run_folder(spark, "raw"), run_folder(spark, "bronze")
+    layers.raw.write.partitionBy("source_file").parquet(raw_target)
+    ingest.refresh_bronze(spark, ingest.read_raw(spark, raw_target), bronze_target)
+    ingest.write_reloads(spark, layers.tables.trip_reloads, raw_target)
+    ingest.refresh_bronze(spark, ingest.read_raw(spark, raw_target), bronze_target,
+                          model=bronze.to_bronze_with_clean_source)
+    return ingest.read_bronze(spark, bronze_target, extra=["request_source_clean"])
+
+
+def discover_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.discover_landing_files(Layers(spark, folder).tables.landing_files)
+
+
+def plan_monthly_loads(spark: SparkSession, folder: str) -> DataFrame:
+    t = Layers(spark, folder).tables
+    return ingest.plan_loads(t.load_requests, t.landing_files, t.trip_records)
