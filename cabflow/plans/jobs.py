@@ -383,3 +383,14 @@ def discover_landing_files(spark: SparkSession, folder: str) -> DataFrame:
 def plan_monthly_loads(spark: SparkSession, folder: str) -> DataFrame:
     t = Layers(spark, folder).tables
     return ingest.plan_loads(t.load_requests, t.landing_files, t.trip_records)
+
+
+# Pipeline -----------------------------------------------------------------------------------
+
+def run_layered_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every layer with checks between them; one row per table this run published."""
+    from cabflow.plans.pipeline import run_layered_refresh as refresh
+
+    layers = Layers(spark, folder)
+    run = refresh(spark, layers.raw, _lookups(layers), run_folder(spark, "warehouse"))
+    return spark.createDataFrame(run.published, "table_name string, row_count long")
