@@ -27,6 +27,7 @@ def spark():
         .appName("cabflow-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
     )
     session = builder.getOrCreate()
