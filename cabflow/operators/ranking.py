@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_ROWS = 1 << 20
 
 
-def _sort(name: str, ascending: bool):
-    return F.col(name).asc() if ascending else F.col(name).desc()
-
-
 def row_number_within(
     df: DataFrame,
     keys: Sequence[str],
@@ -42,21 +38,34 @@ def row_number_within(
     bucket = "__rank_bucket"
     offset = "__rank_offset"
     count = "__rank_count"
+    sub = "__rank_group"
     major = [name for name, _ in major_order]
-    sub_group = [*keys, *major, bucket]
+    sub_fields = [*keys, *major, bucket]
 
-    bucketed = df.withColumn(bucket, F.floor(F.col(position) / F.lit(bucket_rows)).cast("long"))
-    sizes = bucketed.groupBy(*sub_group).agg(F.count(F.lit(1)).alias(count))
-    before = Window.partitionBy(*keys).orderBy(
-        *[_sort(n, asc) for n, asc in major_order], F.col(bucket).asc()
+    # The sub-group is packed into one struct column: a struct is never NULL,
+    # so no NULL filter is inferred for the join below (its NULL fields still
+    # match), and the scan-and-shuffle below is the same plan in both of its
+    # uses.  The rows are shuffled once on it; the per-sub-group counts and the
+    # numbering both read that one exchange.
+    bucketed = (
+        df.withColumn(bucket, F.floor(F.col(position) / F.lit(bucket_rows)).cast("long"))
+        .withColumn(sub, F.struct(*[F.col(c) for c in sub_fields]))
+        .drop(bucket)
+        .repartition(F.col(sub))
+    )
+    sizes = bucketed.groupBy(sub).agg(F.count(F.lit(1)).alias(count))
+    field = {c: F.col(f"{sub}.{c}") for c in sub_fields}
+    before = Window.partitionBy(*[field[k] for k in keys]).orderBy(
+        *[field[n].asc() if asc else field[n].desc() for n, asc in major_order], field[bucket].asc()
     ).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*sub_group, F.coalesce(F.sum(count).over(before), F.lit(0)).alias(offset))
+    # One row per sub-group, so as large as the input in the worst case: never
+    # broadcast it; the rows are already partitioned on the join key.
+    offsets = sizes.select(sub, F.coalesce(F.sum(count).over(before), F.lit(0)).alias(offset)) \
+        .hint("shuffle_hash")
 
-    inside = Window.partitionBy(*sub_group).orderBy(
-        F.col(position).asc(), *[F.col(t).asc() for t in tie_breakers]
-    )
+    inside = Window.partitionBy(sub).orderBy(F.col(position).asc(), *[F.col(t).asc() for t in tie_breakers])
     return (
-        bucketed.join(offsets, on=sub_group, how="inner")
+        bucketed.join(offsets, on=sub, how="inner")
         .withColumn(output, (F.col(offset) + F.row_number().over(inside)).cast("int"))
-        .drop(bucket, offset)
+        .drop(sub, offset)
     )

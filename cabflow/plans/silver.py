@@ -40,14 +40,20 @@ AUDIT_COLUMNS = STANDARD_COLUMNS + ["rejection_reason", "duplicate_rank"]
 SILVER_COLUMNS = [c for c in STANDARD_COLUMNS if c != "source_row_number"]
 
 
-def standardize_trips(raw: DataFrame) -> DataFrame:
+def trip_key() -> Column:
+    """MD5 key of the 21 raw values (NULL as ``_null_``, -0.0 as 0.0)."""
+    return surrogate_key(*taxi.RAW_COLUMNS, types=taxi.RAW_TYPES)
+
+
+def standardize_trips(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One standardized row per RAW row; nothing is dropped.
 
     Codes are conformed to their domains (unknown members for NULL or
     undocumented codes), passengers outside 1-6 become NULL, distance and
     amounts are rounded to cents, missing surcharges read 0.00, the
     store-and-forward flag and request source are normalized, and ``trip_id``
-    hashes the 21 raw values.
+    hashes the 21 raw values (reused if already present).  ``keep`` names
+    extra input columns carried through unchanged.
     """
     amounts = []
     for raw_name, silver_name in taxi.AMOUNT_COLUMNS:
@@ -56,7 +62,7 @@ def standardize_trips(raw: DataFrame) -> DataFrame:
             value = fill_default(value, 0).cast("decimal(12,2)")
         amounts.append(value.alias(silver_name))
     by_name = {
-        "trip_id": surrogate_key(*taxi.RAW_COLUMNS, types=taxi.RAW_TYPES),
+        "trip_id": F.col("trip_id") if "trip_id" in raw.columns else trip_key(),
         "vendor_id": conform_code("vendorid", taxi.UNKNOWN_VENDOR, allowed=taxi.VENDOR_CODES),
         "rate_code_id": conform_code("ratecodeid", taxi.UNKNOWN_RATE, allowed=taxi.RATE_CODES),
         "payment_type_id": conform_code("payment_type", taxi.UNKNOWN_PAYMENT,
@@ -77,8 +83,8 @@ def standardize_trips(raw: DataFrame) -> DataFrame:
         "source_row_number": F.col("source_row_number"),
     }
     cols = [by_name[c].alias(c) for c in STANDARD_COLUMNS if c in by_name]
-    std = raw.select(*cols, *amounts)
-    return std.select(*STANDARD_COLUMNS)
+    std = raw.select(*cols, *amounts, *keep)
+    return std.select(*STANDARD_COLUMNS, *keep)
 
 
 def validity_rules(trips: DataFrame | None = None) -> list[tuple[str, Column]]:
@@ -118,9 +124,18 @@ def rank_duplicates(df: DataFrame, valid_first: bool = False, output: str = "dup
 
 
 def silver_audit(raw: DataFrame, valid_first: bool = False) -> DataFrame:
-    """Every standardized RAW row with ``rejection_reason`` and ``duplicate_rank``."""
-    judged = standardize_trips(raw).withColumn("rejection_reason", first_true_rule(validity_rules()))
-    return rank_duplicates(judged, valid_first=valid_first).select(*AUDIT_COLUMNS)
+    """Every standardized RAW row with ``rejection_reason`` and ``duplicate_rank``.
+
+    Only the trip key is computed before the ranking shuffle; standardizing
+    and judging the rows happens after it, spread over all shuffle
+    partitions.  (Ranking valid copies first needs the verdict up front.)
+    """
+    if valid_first:
+        judged = standardize_trips(raw).withColumn("rejection_reason", first_true_rule(validity_rules()))
+        return rank_duplicates(judged, valid_first=True).select(*AUDIT_COLUMNS)
+    ranked = rank_duplicates(raw.withColumn("trip_id", trip_key()))
+    std = standardize_trips(ranked, keep=("duplicate_rank",))
+    return std.withColumn("rejection_reason", first_true_rule(validity_rules())).select(*AUDIT_COLUMNS)
 
 
 def silver_trips(audit: DataFrame) -> DataFrame:
