@@ -12,13 +12,33 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+_ROW_BOUND = "_cabflow_row_bound"
+
+
+def with_row_bound(df: DataFrame, rows: int) -> DataFrame:
+    """Record that ``df`` has at most ``rows`` rows (known from how it was built)."""
+    setattr(df, _ROW_BOUND, rows)
+    return df
+
+
+def row_bound(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> int:
+    """A proven upper bound of ``df``'s row count, counting (up to ``max_rows + 1``) once if unknown."""
+    known = getattr(df, _ROW_BOUND, None)
+    if known is None:
+        known = df.limit(max_rows + 1).count()
+        setattr(df, _ROW_BOUND, known)
+    return known
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, source: DataFrame | None = None) -> DataFrame:
     """``df`` hinted for broadcast only if it has at most ``max_rows`` rows.
 
-    The count stops at ``max_rows + 1``, so the check costs little even for
-    a large input.  A larger side is left to the planner (a shuffled join).
+    The bound comes from ``source`` (a DataFrame ``df`` was projected from,
+    with the same rows) or ``df`` itself: recorded when the table was built,
+    else counted once, stopping at ``max_rows + 1``.  A larger side is left
+    to the planner (a shuffled join).
     """
-    n = df.limit(max_rows + 1).count()
+    n = row_bound(source if source is not None else df, max_rows)
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -46,7 +66,8 @@ def star_join(fact: DataFrame, roles: Sequence[Role], max_rows: int = BROADCAST_
         dim = role.dimension.select(
             F.col(role.dim_key).alias(key), *[F.col(c).alias(role.prefix + c) for c in role.columns]
         )
-        out = out.join(bounded_broadcast(dim, max_rows), F.col(role.fact_key) == F.col(key), "inner").drop(key)
+        dim = bounded_broadcast(dim, max_rows, source=role.dimension)
+        out = out.join(dim, F.col(role.fact_key) == F.col(key), "inner").drop(key)
     return out
 
 

@@ -10,18 +10,25 @@ from pyspark.sql import functions as F
 
 def key_cardinality(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key column: all rows beside the exact number of distinct non-NULL values."""
-    total = df.agg(F.count(F.lit(1)).alias("row_count"))
-    parts = []
-    for k in keys:
-        distinct = df.where(F.col(k).isNotNull()).select(k).distinct().agg(
-            F.count(F.lit(1)).alias("distinct_count"))
-        parts.append(total.crossJoin(distinct).select(F.lit(k).alias("key_name"), "row_count", "distinct_count"))
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct(k).alias("distinct_count"))
+        .select(F.lit(k).alias("key_name"), "row_count", "distinct_count")
+        for k in keys
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def null_profile_by(df: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
+    """Rows and NULLs of ``columns`` per value of ``by`` (NULL is its own group), in one pass."""
+    return df.groupBy(by).agg(
+        F.count(F.lit(1)).alias("trips"),
+        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in columns],
+    )
+
+
 def exact_quantiles(df: DataFrame, column: str, probabilities: Sequence[float],
                     target_bucket_values: int = 1_000_000) -> list[float | None]:
     """Exact linear-interpolation quantiles of a numeric column (NULLs ignored).

@@ -9,7 +9,7 @@ from cabflow.functions import whole_units_between
 from cabflow.functions.timeparts import PERIOD_PATTERN, month_index
 from cabflow.operators import checks
 from cabflow.operators.joins import bounded_broadcast, mirror_flag
-from cabflow.operators.profiling import exact_quantiles, key_cardinality
+from cabflow.operators.profiling import exact_quantiles, key_cardinality, null_profile_by
 from cabflow.plans import taxi
 from cabflow.plans.silver import quality_result
 
@@ -32,19 +32,17 @@ def load_summary(raw: DataFrame) -> DataFrame:
 
 def null_profile(raw: DataFrame) -> DataFrame:
     """All rows and the NULL count of each raw column, in one pass."""
-    nulls = checks.null_counts(raw, taxi.RAW_COLUMNS)
-    total = raw.agg(F.count(F.lit(1)).alias("total_rows"))
-    return nulls.crossJoin(total).select("column_name", "total_rows", "null_count")
+    names = [f"__n{i}" for i in range(len(taxi.RAW_COLUMNS))]
+    counts = raw.agg(F.count(F.lit(1)).alias("total_rows"),
+                     *[F.count_if(F.col(c).isNull()).alias(n) for c, n in zip(taxi.RAW_COLUMNS, names)])
+    stacked = F.stack(F.lit(len(names)), *[x for c, n in zip(taxi.RAW_COLUMNS, names) for x in (F.lit(c), F.col(n))])
+    return counts.select("total_rows", stacked.alias("column_name", "null_count")).select(
+        "column_name", "total_rows", F.col("null_count").cast("long"))
 
 
 def null_profile_by_payment(raw: DataFrame) -> DataFrame:
     """Rows and NULLs of the flex-fare columns per raw payment type."""
-    return (
-        raw.groupBy("payment_type")
-        .agg(F.count(F.lit(1)).alias("trips"),
-             *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in FLEX_NULL_COLUMNS])
-        .orderBy(F.desc("trips"))
-    )
+    return null_profile_by(raw, "payment_type", FLEX_NULL_COLUMNS).orderBy(F.desc("trips"))
 
 
 def _raw_minutes(raw: DataFrame) -> DataFrame:
@@ -139,10 +137,10 @@ def quality_totals(summary: DataFrame) -> DataFrame:
     from cabflow.functions.numeric import pct_half_up
 
     per = summary.groupBy("quality_result").agg(F.sum("row_count").cast("long").alias("row_count"))
-    whole = per.agg(F.sum("row_count").alias("__all"))
+    # One row per quality result (at most eight), so a window over all of them is small.
+    whole = F.sum("row_count").over(Window.partitionBy(F.lit(0)))
     return (
-        per.crossJoin(whole)
-        .select("quality_result", "row_count", pct_half_up(F.col("row_count"), F.col("__all"), 2, 5).alias("share_pct"))
+        per.select("quality_result", "row_count", pct_half_up(F.col("row_count"), whole, 2, 5).alias("share_pct"))
         .orderBy(F.desc("row_count"))
     )
 

@@ -29,6 +29,11 @@ def replace_partitions(df: DataFrame, target: str, key: str) -> None:
     )
 
 
+def append_new_columns(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Rows of both, with columns new in ``incoming`` read as NULL for ``existing`` rows."""
+    return existing.unionByName(incoming, allowMissingColumns=True)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True if ``path`` holds a readable Parquet table."""
     jvm = spark.sparkContext._jvm
