@@ -36,7 +36,7 @@ def standardize_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_silver_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every RAW row with its verdict and duplicate rank, written once for its consumers."""
-    return _write_read(Layers(spark, folder).audit, spark, "silver_audit")
+    return Layers(spark, folder).audit
 
 
 def build_silver_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,7 +234,7 @@ def reconcile_fact_silver(spark: SparkSession, folder: str) -> DataFrame:
 def quality_gate_report(spark: SparkSession, folder: str) -> DataFrame:
     """All 79 declared checks, layer by layer, with status and what a failure blocks."""
     layers = Layers(spark, folder)
-    audit = _write_read(layers.audit, spark, "silver_audit")
+    audit = layers.audit
     silver_rows = silver.silver_trips(audit)
     g = gold.build_gold(silver_rows, *_lookups(layers).values())
     return quality.quality_gate_report(layers.raw, layers.bronze, _lookups(layers), audit, silver_rows,

@@ -1,17 +1,59 @@
 """Composing the layers from a folder of tables.
 
-``Layers`` builds each table lazily from the tables folder and caches the
-DataFrame objects (not the data), so one job reuses one plan per table.
+``Layers`` builds each table from the tables folder and keeps the DataFrame
+objects, so one job uses one plan per table.  The Silver audit, the one table
+that needs a wide shuffle, is written once per snapshot of the RAW files
+(their paths, sizes and modification times) into the cluster's shared folder
+and read back by every later job in the session; a changed RAW table gets a
+new snapshot and is rebuilt.
 """
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.plans import bronze, gold, silver
 from cabflow.plans.tables import TaxiTables
+from cabflow.session import run_folder
+from cabflow.sources.sinks import table_exists
+
+_WRITTEN: dict[tuple, str] = {}
+_LOCK = threading.Lock()
+
+
+def snapshot(spark: SparkSession, path: str) -> tuple:
+    """Identity of the files under ``path``: (name, size, modification time) of each."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(p, True)
+    out = []
+    while files.hasNext():
+        f = files.next()
+        out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(out))
+
+
+def written_once(spark: SparkSession, name: str, source_path: str, build) -> DataFrame:
+    """``build()`` written once per snapshot of ``source_path`` and read back."""
+    key = (name, source_path, snapshot(spark, source_path))
+    with _LOCK:
+        path = _WRITTEN.get(key)
+        if path is not None and not table_exists(spark, f"{path}/_SUCCESS"):
+            path = None
+        if path is None:
+            df = build()
+            path = run_folder(spark, name)
+            df.write.mode("error").parquet(path)
+            _WRITTEN[key] = path
+            columns = df.columns
+        else:
+            columns = None
+    out = spark.read.parquet(path)
+    return out.select(*columns) if columns else out
 
 
 @dataclass
@@ -39,7 +81,10 @@ class Layers:
 
     @property
     def audit(self) -> DataFrame:
-        return self._get("audit", lambda: silver.silver_audit(self.raw))
+        """The Silver audit, written once for all of its consumers."""
+        return self._get("audit", lambda: written_once(
+            self.spark, "silver_audit", f"{self.folder.rstrip('/')}/trip_records.parquet",
+            lambda: silver.silver_audit(self.raw)).select(*silver.AUDIT_COLUMNS))
 
     @property
     def silver(self) -> DataFrame:
