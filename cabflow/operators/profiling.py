@@ -21,6 +21,31 @@ def key_cardinality(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return out
 
 
+def nearest_rank_quantile(candidates: str, count: str, q: float, spread: float = 0.01, steps: int = 20) -> F.Column:
+    """Pick, from ``percentile_approx`` results at ``sweep(q)``, the value whose
+    rank ceil(q_k * n) is nearest to q * n (ties to the lower candidate).
+
+    ``percentile_approx`` at q alone returns rank ceil(q * n), which in a small
+    group can be further from q than a neighbouring rank.  Sweeping
+    percentages q - spread .. q + spread in ``steps`` covers every integer
+    rank in that window while n * spread / steps <= 1, and for larger n the
+    rank at q itself is within spread / steps of q.
+    """
+    qs = sweep(q, spread, steps)
+    n = F.col(count).cast("double")
+    scored = F.array(*[
+        F.struct(F.abs(F.ceil(F.lit(qk) * n) / n - F.lit(q)).alias("d"), F.lit(i).alias("i"),
+                 F.col(candidates)[i].alias("v"))
+        for i, qk in enumerate(qs)
+    ])
+    return F.array_min(scored)["v"]
+
+
+def sweep(q: float, spread: float = 0.01, steps: int = 20) -> list[float]:
+    """Percentages from q - spread to q + spread in ``steps`` equal steps, clipped to [0, 1]."""
+    return [min(1.0, max(0.0, round(q - spread + 2 * spread * i / steps, 10))) for i in range(steps + 1)]
+
+
 def null_profile_by(df: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
     """Rows and NULLs of ``columns`` per value of ``by`` (NULL is its own group), in one pass."""
     return df.groupBy(by).agg(

@@ -612,3 +612,36 @@ SELECT CAST(h AS INTEGER) AS time_key, CAST(h AS INTEGER) AS hour_of_day,
        WHEN h BETWEEN 12 AND 18 THEN 'Tarde' ELSE 'Noche' END AS day_part,
   h BETWEEN 16 AND 19 AS is_rush_hour_window
 FROM range(24) t(h)"""
+
+# Columns of jobs whose outputs also hold open values (hash text, build instants) -------------
+
+VALID_FIRST_SILVER_CTE = AUDIT_CTE.replace(
+    "ORDER BY loaded_at DESC, source_row_number,", "ORDER BY rejection_reason IS NULL DESC, loaded_at DESC, source_row_number,")
+
+QUARANTINE_SQL = "WITH " + AUDIT_CTE + """
+SELECT source_file, source_row_number, source_period, quality_result FROM classified
+WHERE rejection_reason IS NOT NULL OR duplicate_rank > 1"""
+
+STAR_JOIN_TRIPS_SQL = "WITH " + STAR_CTE + """
+SELECT pd.full_date AS pickup_full_date, dd.full_date AS dropoff_full_date, pt.day_part AS pickup_day_part,
+  dt.day_part AS dropoff_day_part, pz.zone_name AS pickup_zone_name, pz.borough AS pickup_borough,
+  dz.zone_name AS dropoff_zone_name, dz.borough AS dropoff_borough, v.vendor_name, r.rate_code_description,
+  p.payment_type_description, f.total_amount
+FROM fact f
+JOIN dim_date pd ON f.pickup_date_key = pd.date_key JOIN dim_date dd ON f.dropoff_date_key = dd.date_key
+JOIN dim_time pt ON f.pickup_time_key = pt.time_key JOIN dim_time dt ON f.dropoff_time_key = dt.time_key
+JOIN dim_zone pz ON f.pickup_location_id = pz.location_id JOIN dim_zone dz ON f.dropoff_location_id = dz.location_id
+JOIN dim_vendor v ON f.vendor_id = v.vendor_id JOIN dim_rate_code r ON f.rate_code_id = r.rate_code_id
+JOIN dim_payment_type p ON f.payment_type_id = p.payment_type_id"""
+
+BRONZE_STATED_SQL = f"""
+SELECT {_RAW_COLS}, source_file AS _source_file,
+  try_cast(nullif(regexp_extract(source_file, '[0-9]{{4}}-[0-9]{{2}}'), '') || '-01' AS DATE) AS _source_period,
+  source_row_number AS _source_row_number, loaded_at AS _loaded_at
+FROM trip_records"""
+
+REFRESHED_BRONZE_STATED_SQL = f"""
+SELECT {_RAW_COLS}, source_file AS _source_file,
+  try_cast(nullif(regexp_extract(source_file, '[0-9]{{4}}-[0-9]{{2}}'), '') || '-01' AS DATE) AS _source_period,
+  source_row_number AS _source_row_number, loaded_at AS _loaded_at
+FROM ({APPLY_FILE_RELOADS_SQL})"""

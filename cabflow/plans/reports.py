@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cabflow.functions.numeric import mean_half_up, pct_half_up
 from cabflow.functions.timeparts import month_index
 from cabflow.operators.joins import Role, star_join
+from cabflow.operators.profiling import nearest_rank_quantile, sweep
 from cabflow.plans import taxi
 from cabflow.plans.gold import Gold
 
@@ -293,18 +294,25 @@ def request_source_mix(g: Gold, first_month: str = "2026-06") -> DataFrame:
     return _with_mean(agg, "avg_total", "_s", "_n", 2, 2)
 
 
-def duration_quantiles_by_borough(g: Gold, accuracy: int = 10_000) -> DataFrame:
+def duration_quantiles_by_borough(g: Gold, accuracy: int = 100_000) -> DataFrame:
     """Trips and approximate median and 90th-percentile minutes per pickup borough.
 
     ``percentile_approx`` keeps a mergeable sketch per group, so a large
     borough is summarized map-side instead of being collected in one task.
+    Each quantile is picked from a small sweep of nearby percentages so that
+    its rank is the one nearest to q * n, even in a borough with few trips.
     """
     star = star_join(g.fact, [Role("pickup_location_id", g.dim_zone, "location_id", ["borough"])])
-    q = F.percentile_approx("trip_duration_minutes", [0.5, 0.9], accuracy)
-    return star.groupBy("borough").agg(_count().alias("trips"), q.alias("_q")).select(
+    minutes = "trip_duration_minutes"
+    agg = star.groupBy("borough").agg(
+        _count().alias("trips"), F.count(minutes).alias("_n"),
+        F.percentile_approx(minutes, sweep(0.5), accuracy).alias("_q50"),
+        F.percentile_approx(minutes, sweep(0.9), accuracy).alias("_q90"),
+    )
+    return agg.select(
         "borough", "trips",
-        F.col("_q")[0].cast("decimal(10,2)").alias("p50_minutes"),
-        F.col("_q")[1].cast("decimal(10,2)").alias("p90_minutes"),
+        nearest_rank_quantile("_q50", "_n", 0.5).cast("decimal(10,2)").alias("p50_minutes"),
+        nearest_rank_quantile("_q90", "_n", 0.9).cast("decimal(10,2)").alias("p90_minutes"),
     )
 
 
