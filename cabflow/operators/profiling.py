@@ -54,54 +54,93 @@ def null_profile_by(df: DataFrame, by: str, columns: Sequence[str]) -> DataFrame
     )
 
 
-def exact_quantiles(df: DataFrame, column: str, probabilities: Sequence[float],
-                    target_bucket_values: int = 1_000_000) -> list[float | None]:
-    """Exact linear-interpolation quantiles of a numeric column (NULLs ignored).
-
-    For probability q over the n sorted values, position p = q * (n - 1)
-    (0-based) gives ``v[floor(p)] + (p - floor(p)) * (v[ceil(p)] - v[floor(p)])``.
-
-    Works without collecting the column: values are first counted per
-    distinct value (map-side combined), the distinct values are range
-    partitioned into buckets whose sizes and bounds are brought to the driver
-    (one small row per bucket), and only the bucket holding a wanted position
-    is ranked.  Returns plain Python floats.
+def exact_quantiles(df: DataFrame, requests: dict[str, Sequence[float]],
+                    target_bucket_values: int = 1_000_000) -> dict[str, list[float | None]]:
+    """Exact linear-interpolation quantiles of numeric columns (NULLs ignored).
+
+    ``requests`` maps a column to its probabilities.  For probability q over
+    the n sorted values, position p = q * (n - 1) (0-based) gives
+    ``v[floor(p)] + (p - floor(p)) * (v[ceil(p)] - v[floor(p)])``.
+
+    No column is collected: values are counted per (column, distinct value)
+    with a map-side-combined aggregate, the distinct values are range
+    partitioned into buckets of about ``target_bucket_values`` whose bounds
+    and sizes come to the driver (one small row per bucket), and only the
+    buckets holding a wanted position are ordered, each on its own.  Three
+    Spark jobs in all, for any number of columns.
     """
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    counted = values.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-    stats = counted.agg(F.count(F.lit(1)).alias("d"), F.sum("n").alias("total")).first()
-    distinct, total = int(stats["d"] or 0), int(stats["total"] or 0)
-    if total == 0:
-        return [None for _ in probabilities]
-    buckets = max(1, -(-distinct // target_bucket_values))
-    ranged = counted.repartitionByRange(buckets, "v")
+    names = list(requests)
+    pairs = F.array(*[F.struct(F.lit(c).alias("m"), F.col(c).cast("double").alias("v")) for c in names])
+    values = df.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("v").isNotNull())
+    counted = values.groupBy("m", "v").agg(F.count(F.lit(1)).alias("n"))
+
+    stats = {r["m"]: (int(r["d"]), int(r["total"])) for r in
+             counted.groupBy("m").agg(F.count(F.lit(1)).alias("d"), F.sum("n").alias("total")).collect()}
+    if not stats:
+        return {c: [None] * len(requests[c]) for c in names}
+    buckets = max(1, max(-(-d // target_bucket_values) for d, _ in stats.values()))
     bounds = (
-        ranged.groupBy(F.spark_partition_id().alias("b"))
+        counted.repartitionByRange(buckets, "m", "v")
+        .groupBy(F.spark_partition_id().alias("b"), "m")
         .agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.sum("n").alias("rows"))
-        .orderBy("lo").collect()
+        .orderBy("m", "lo").collect()
     )
-    starts, acc = [], 0
+    start: dict[tuple, int] = {}
+    by_measure: dict[str, list] = {}
     for b in bounds:
-        starts.append(acc)
-        acc += int(b["rows"])
-
-    def value_at(position: int) -> float:
-        for i, b in enumerate(bounds):
-            if starts[i] <= position < starts[i] + int(b["rows"]):
-                inside = counted.where(F.col("v").between(b["lo"], b["hi"]))
-                upto = F.sum("n").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
-                hit = (
-                    inside.withColumn("__upto", upto + F.lit(starts[i]))
-                    .where(F.col("__upto") > position).orderBy("v").limit(1).first()
-                )
-                return float(hit["v"])
+        rows = by_measure.setdefault(b["m"], [])
+        first = sum(int(x["rows"]) for x in rows)
+        start[(b["m"], b["lo"])] = first
+        rows.append(b)
+
+    def bucket_of(m: str, position: int):
+        for b in by_measure[m]:
+            s0 = start[(m, b["lo"])]
+            if s0 <= position < s0 + int(b["rows"]):
+                return b
         raise IndexError(position)
 
-    out = []
-    for q in probabilities:
-        p = q * (total - 1)
-        lo_pos, hi_pos = int(p // 1), int(-(-p // 1))
-        lo = value_at(lo_pos)
-        hi = lo if hi_pos == lo_pos else value_at(hi_pos)
-        out.append(lo + (p - lo_pos) * (hi - lo))
+    wanted: dict[str, list[tuple[int, int, float]]] = {}
+    needed = {}
+    for m in names:
+        if m not in stats:
+            continue
+        total = stats[m][1]
+        for q in requests[m]:
+            p = q * (total - 1)
+            lo_pos, hi_pos = int(p // 1), int(-(-p // 1))
+            wanted.setdefault(m, []).append((lo_pos, hi_pos, p - lo_pos))
+            for pos in (lo_pos, hi_pos):
+                b = bucket_of(m, pos)
+                needed[(m, b["lo"])] = (m, b["lo"], b["hi"], start[(m, b["lo"])])
+
+    spark = df.sparkSession
+    ranges = spark.createDataFrame(list(needed.values()), "rm string, lo double, hi double, first long")
+    inside = counted.join(F.broadcast(ranges), (F.col("m") == F.col("rm")) & F.col("v").between(F.col("lo"), F.col("hi")))
+    upto = F.sum("n").over(Window.partitionBy("m", "lo").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = inside.select("m", "v", (upto + F.col("first")).alias("end"), "n").collect()
+    # ``end`` is the number of values up to and including this distinct value.
+    per_measure: dict[str, list[tuple[float, int]]] = {}
+    for r in ranked:
+        per_measure.setdefault(r["m"], []).append((r["v"], int(r["end"])))
+    for m in per_measure:
+        per_measure[m].sort()
+
+    def value_at(m: str, position: int) -> float:
+        for v, end in per_measure[m]:
+            if end > position:
+                return v
+        raise IndexError(position)
+
+    out = {}
+    for m in names:
+        if m not in stats:
+            out[m] = [None] * len(requests[m])
+            continue
+        res = []
+        for lo_pos, hi_pos, frac in wanted[m]:
+            lo = value_at(m, lo_pos)
+            hi = lo if hi_pos == lo_pos else value_at(m, hi_pos)
+            res.append(lo + frac * (hi - lo))
+        out[m] = res
     return out

@@ -68,9 +68,8 @@ def tail_profile_approx(raw: DataFrame, accuracy: int = 100_000) -> DataFrame:
 def tail_profile_exact(raw: DataFrame) -> DataFrame:
     """Exact interpolated tail percentiles and maxima."""
     m = _raw_minutes(raw)
-    p99_distance, = exact_quantiles(m, "trip_distance", [0.99])
-    p999_total, = exact_quantiles(m, "total_amount", [0.999])
-    p99_minutes, = exact_quantiles(m, "duration_minutes", [0.99])
+    q = exact_quantiles(m, {"trip_distance": [0.99], "total_amount": [0.999], "duration_minutes": [0.99]})
+    (p99_distance,), (p999_total,), (p99_minutes,) = q["trip_distance"], q["total_amount"], q["duration_minutes"]
     maxima = m.agg(F.max("trip_distance").alias("max_distance"), F.max("total_amount").alias("max_total"))
     return maxima.select(
         F.lit(p99_distance).cast("double").alias("p99_distance"), "max_distance",
