@@ -55,7 +55,8 @@ def null_profile_by(df: DataFrame, by: str, columns: Sequence[str]) -> DataFrame
 
 
 def exact_quantiles(df: DataFrame, requests: dict[str, Sequence[float]],
-                    target_bucket_values: int = 1_000_000) -> dict[str, list[float | None]]:
+                    target_bucket_values: int = 1_000_000,
+                    work_folder: str | None = None) -> dict[str, list[float | None]]:
     """Exact linear-interpolation quantiles of numeric columns (NULLs ignored).
 
     ``requests`` maps a column to its probabilities.  For probability q over
@@ -67,12 +68,18 @@ def exact_quantiles(df: DataFrame, requests: dict[str, Sequence[float]],
     partitioned into buckets of about ``target_bucket_values`` whose bounds
     and sizes come to the driver (one small row per bucket), and only the
     buckets holding a wanted position are ordered, each on its own.  Three
-    Spark jobs in all, for any number of columns.
+    Spark jobs in all, for any number of columns; with ``work_folder`` (a new
+    folder in shared storage) the counts are written once and the input is
+    scanned once.
     """
     names = list(requests)
     pairs = F.array(*[F.struct(F.lit(c).alias("m"), F.col(c).cast("double").alias("v")) for c in names])
     values = df.select(F.explode(pairs).alias("p")).select("p.*").where(F.col("v").isNotNull())
     counted = values.groupBy("m", "v").agg(F.count(F.lit(1)).alias("n"))
+    if work_folder:
+        # The per-value counts are read by three jobs: write them once.
+        counted.write.mode("error").parquet(work_folder)
+        counted = df.sparkSession.read.parquet(work_folder)
 
     stats = {r["m"]: (int(r["d"]), int(r["total"])) for r in
              counted.groupBy("m").agg(F.count(F.lit(1)).alias("d"), F.sum("n").alias("total")).collect()}

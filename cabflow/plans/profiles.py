@@ -12,6 +12,7 @@ from cabflow.operators.joins import bounded_broadcast, mirror_flag
 from cabflow.operators.profiling import exact_quantiles, key_cardinality, null_profile_by
 from cabflow.plans import taxi
 from cabflow.plans.silver import quality_result
+from cabflow.session import run_folder
 
 FLEX_NULL_COLUMNS = ["passenger_count", "ratecodeid", "store_and_fwd_flag", "congestion_surcharge", "airport_fee"]
 
@@ -68,7 +69,8 @@ def tail_profile_approx(raw: DataFrame, accuracy: int = 100_000) -> DataFrame:
 def tail_profile_exact(raw: DataFrame) -> DataFrame:
     """Exact interpolated tail percentiles and maxima."""
     m = _raw_minutes(raw)
-    q = exact_quantiles(m, {"trip_distance": [0.99], "total_amount": [0.999], "duration_minutes": [0.99]})
+    q = exact_quantiles(m, {"trip_distance": [0.99], "total_amount": [0.999], "duration_minutes": [0.99]},
+                        work_folder=run_folder(raw.sparkSession, "quantile-counts"))
     (p99_distance,), (p999_total,), (p99_minutes,) = q["trip_distance"], q["total_amount"], q["duration_minutes"]
     maxima = m.agg(F.max("trip_distance").alias("max_distance"), F.max("total_amount").alias("max_total"))
     return maxima.select(
