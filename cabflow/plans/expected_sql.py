@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the taxi jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the taxi jobs return.
 
 Each constant is a complete query over the source tables registered as views
 under their own names (``trip_records``, ``taxi_zones``, ...).  The test

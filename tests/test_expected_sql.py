@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run in DuckDB over the same tables."""
+"""Each job against its expected-result SQL, run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -66,17 +66,17 @@ PAIRS = {
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_job_matches_reference(spark, small_dir, name):
+def test_job_matches_expected_sql(spark, small_dir, name):
     assert_same(getattr(jobs, name)(spark, small_dir), duck(small_dir), PAIRS[name])
 
 
 @pytest.mark.parametrize("name", ["revenue_by_month_payment", "build_quality_summary", "cross_file_duplicates",
                                   "reload_change_report", "check_silver_not_null", "monthly_trip_kpis"])
-def test_job_matches_reference_on_odd_rows(spark, odd_dir, name):
+def test_job_matches_expected_sql_on_odd_rows(spark, odd_dir, name):
     assert_same(getattr(jobs, name)(spark, odd_dir), duck(odd_dir), PAIRS[name])
 
 
-def test_audit_and_fact_columns_match_reference(spark, small_dir):
+def test_audit_and_fact_columns_match_expected_sql(spark, small_dir):
     """The audit and the fact, compared on every column but the hash text."""
     con = duck(small_dir)
     audit = jobs.build_silver_audit(spark, small_dir)
