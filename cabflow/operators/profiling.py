@@ -66,8 +66,9 @@ def exact_quantiles(df: DataFrame, requests: dict[str, Sequence[float]],
     No column is collected: values are counted per (column, distinct value)
     with a map-side-combined aggregate, the distinct values are range
     partitioned into buckets of about ``target_bucket_values`` whose bounds
-    and sizes come to the driver (one small row per bucket), and only the
-    buckets holding a wanted position are ordered, each on its own.  Three
+    and sizes come to the driver (one small row per bucket), only the
+    buckets holding a wanted position are ordered, each on its own, and only
+    the values at the wanted positions come back.  Three
     Spark jobs in all, for any number of columns; with ``work_folder`` (a new
     folder in shared storage) the counts are written once and the input is
     scanned once.
@@ -125,17 +126,19 @@ def exact_quantiles(df: DataFrame, requests: dict[str, Sequence[float]],
     ranges = spark.createDataFrame(list(needed.values()), "rm string, lo double, hi double, first long")
     inside = counted.join(F.broadcast(ranges), (F.col("m") == F.col("rm")) & F.col("v").between(F.col("lo"), F.col("hi")))
     upto = F.sum("n").over(Window.partitionBy("m", "lo").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
-    ranked = inside.select("m", "v", (upto + F.col("first")).alias("end"), "n").collect()
-    # ``end`` is the number of values up to and including this distinct value.
-    per_measure: dict[str, list[tuple[float, int]]] = {}
-    for r in ranked:
-        per_measure.setdefault(r["m"], []).append((r["v"], int(r["end"])))
-    for m in per_measure:
-        per_measure[m].sort()
+    # ``end`` counts the values up to and including this distinct value, so the
+    # value at 0-based position p is the one with end - n <= p < end.
+    ends = inside.select("m", "v", "n", (upto + F.col("first")).alias("end"))
+    covering = F.lit(False)
+    for m, positions in wanted.items():
+        for lo_pos, hi_pos, _ in positions:
+            for pos in {lo_pos, hi_pos}:
+                covering = covering | ((F.col("m") == m) & (F.col("end") - F.col("n") <= pos) & (F.col("end") > pos))
+    hits = [(r["m"], r["v"], int(r["end"]) - int(r["n"]), int(r["end"])) for r in ends.where(covering).collect()]
 
     def value_at(m: str, position: int) -> float:
-        for v, end in per_measure[m]:
-            if end > position:
+        for hm, v, first, end in hits:
+            if hm == m and first <= position < end:
                 return v
         raise IndexError(position)
 
