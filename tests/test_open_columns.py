@@ -120,3 +120,24 @@ def test_layered_refresh_publishes_checked_tables(spark, small_dir, medium_dir,
                          if k not in ("zones", "vendors", "rate_codes", "payment_types")}
     withheld = {r.table_name for r in jobs.run_layered_refresh(spark, medium_dir).collect()}
     assert "fct_trips" not in withheld and "silver_trips" in withheld
+
+
+def test_layered_refresh_rerun_publishes_equal_tables(spark, small_dir):
+    import tempfile
+
+    from cabflow.plans.layers import Layers
+    from cabflow.plans.pipeline import published_tables, run_layered_refresh
+
+    warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    layers = Layers(spark, small_dir)
+    t = layers.tables
+    lookups = {"taxi_zones": t.taxi_zones, "vendor_codes": t.vendor_codes, "rate_codes": t.rate_codes,
+               "payment_codes": t.payment_codes}
+    first = run_layered_refresh(spark, layers.raw, lookups, warehouse)
+    second = run_layered_refresh(spark, layers.raw, lookups, warehouse)
+    assert first.published == second.published
+    current = {r.table_name: r.run_id for r in published_tables(spark, warehouse).collect()}
+    assert set(current.values()) == {second.run_id}
+    fact = spark.read.parquet(dict((r.table_name, r.path) for r in
+                                   published_tables(spark, warehouse).collect())["fct_trips"])
+    assert fact.count() == dict(first.published)["fct_trips"]
