@@ -29,3 +29,26 @@ def test_single_group_is_split_into_buckets(spark):
     df = spark.range(2000).select(F.lit("k").alias("key"), F.lit(1).alias("load"), F.col("id").alias("pos"))
     got = row_number_within(df, ["key"], [("load", True)], "pos", output="rn", bucket_rows=64)
     assert [r.rn for r in got.orderBy("pos").collect()] == list(range(1, 2001))
+
+
+def test_audit_ranks_a_hot_trip_like_brute_force(spark):
+    import datetime as dt
+
+    from cabflow.plans import silver
+    from tests.trips import LOADED, base_row, raw_frame
+
+    rows = []
+    for i in range(600):
+        f = i % 3
+        rows.append(base_row(source_file=f"yellow_tripdata_2025-0{7 + f // 2}.parquet",
+                             loaded_at=LOADED + dt.timedelta(hours=f), source_row_number=1000 - i))
+    rows += [base_row(vendorid=1, source_row_number=5000 + i) for i in range(5)]
+    audit = silver.silver_audit(raw_frame(spark, rows)).collect()
+    got = {(r.source_file, r.source_row_number): r.duplicate_rank for r in audit}
+    expected = {}
+    for key in ({2}, {1}):
+        group = [r for r in rows if r["vendorid"] in key]
+        group.sort(key=lambda r: (-r["loaded_at"].timestamp(), r["source_row_number"], r["source_file"]))
+        for rank, r in enumerate(group, 1):
+            expected[(r["source_file"], r["source_row_number"])] = rank
+    assert got == expected
