@@ -32,8 +32,8 @@ def row_number_within(
 
     Rows are ordered by ``major_order`` (pairs of column name and ascending
     flag), then ``position`` ascending (a non-negative whole number, such as a
-    row number in a file), then ``tie_breakers`` ascending.  Key, major-order
-    and position columns must not be NULL.
+    row number in a file), then ``tie_breakers`` ascending.  NULLs group and
+    sort as in a plain window (first when ascending, last when descending).
     """
     bucket = "__rank_bucket"
     offset = "__rank_offset"
@@ -42,11 +42,12 @@ def row_number_within(
     major = [name for name, _ in major_order]
     sub_fields = [*keys, *major, bucket]
 
-    # The sub-group is packed into one struct column: a struct is never NULL,
-    # so no NULL filter is inferred for the join below (its NULL fields still
-    # match), and the scan-and-shuffle below is the same plan in both of its
-    # uses.  The rows are shuffled once on it; the per-sub-group counts and the
-    # numbering both read that one exchange.
+    # The sub-group is packed into one struct column.  A struct is never NULL,
+    # so the join below infers no NULL filter and drops no row, and its NULL
+    # fields still match.  The rows are shuffled once, on this column; the
+    # sub-group counts are a map-side-combined aggregate of the same column
+    # (a narrow second read of the input), so a hot key costs one count row
+    # per sub-group in that shuffle.
     bucketed = (
         df.withColumn(bucket, F.floor(F.col(position) / F.lit(bucket_rows)).cast("long"))
         .withColumn(sub, F.struct(*[F.col(c) for c in sub_fields]))

@@ -52,3 +52,13 @@ def test_audit_ranks_a_hot_trip_like_brute_force(spark):
         for rank, r in enumerate(group, 1):
             expected[(r["source_file"], r["source_row_number"])] = rank
     assert got == expected
+
+
+def test_nulls_are_numbered_like_a_plain_window(spark):
+    rows = [(k, load, pos, i) for i, (k, load, pos) in enumerate(
+        [("a", 1, 5), ("a", None, 3), ("a", 1, None), (None, 2, 1), (None, 2, None), ("a", 2, 9),
+         (None, None, 4), ("a", 1, 2), ("b", None, None), ("b", None, 1)])]
+    df = spark.createDataFrame(rows, "key string, load int, pos long, id int")
+    got = row_number_within(df, ["key"], [("load", False)], "pos", ["id"], output="rn", bucket_rows=2)
+    plain = df.withColumn("rn", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("load"), "pos", "id")))
+    assert sorted((r.id, r.rn) for r in got.collect()) == sorted((r.id, r.rn) for r in plain.collect())
