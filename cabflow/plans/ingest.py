@@ -141,19 +141,29 @@ def refresh_bronze(spark: SparkSession, raw: DataFrame, bronze_target: str, full
     """
     first = not table_exists(spark, bronze_target)
     if first or full_refresh:
-        files = [r["source_file"] for r in raw.select("source_file").distinct().collect()]
-    else:
-        existing = spark.read.parquet(bronze_target)
-        files = [r["source_file"] for r in changed_files(raw, existing).collect()]
-    if not files:
-        return [], 0
-    rows = model(raw.where(F.col("source_file").isin(files)), processed_at)
-    if first or full_refresh:
+        rows = model(raw, processed_at)
         rows.write.mode("overwrite").partitionBy("_source_file").parquet(bronze_target)
+        files = _partition_values(spark, bronze_target, "_source_file")
     else:
-        replace_partitions(rows, bronze_target, "_source_file")
+        existing = spark.read.parquet(bronze_target)
+        files = sorted(r["source_file"] for r in changed_files(raw, existing).collect())
+        if not files:
+            return [], 0
+        replace_partitions(model(raw.where(F.col("source_file").isin(files)), processed_at),
+                           bronze_target, "_source_file")
     written = spark.read.parquet(bronze_target).where(F.col("_source_file").isin(files)).count()
-    return sorted(files), written
+    return files, written
+
+
+def _partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of a partition column, read from the partition folder names (no scan)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = column + "="
+    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    return sorted(unescape(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(root)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
 
 
 def ingest_periods(spark: SparkSession, landing: str, raw_target: str, periods: Sequence[str],
