@@ -123,6 +123,7 @@ def exact_quantiles(df: DataFrame, requests: dict[str, Sequence[float]],
                 needed[(m, b["lo"])] = (m, b["lo"], b["hi"], start[(m, b["lo"])])
 
     spark = df.sparkSession
+    # At most two bucket ranges per wanted quantile: a size fixed by the request.
     ranges = spark.createDataFrame(list(needed.values()), "rm string, lo double, hi double, first long")
     inside = counted.join(F.broadcast(ranges), (F.col("m") == F.col("rm")) & F.col("v").between(F.col("lo"), F.col("hi")))
     upto = F.sum("n").over(Window.partitionBy("m", "lo").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
