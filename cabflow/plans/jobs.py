@@ -68,30 +68,37 @@ def build_trip_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_date_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar dimension: one row per day of the default range."""
     return Layers(spark, folder).gold.dim_date
 
 
 def build_time_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The hour-of-day dimension: label, day part and rush-hour flag."""
     return Layers(spark, folder).gold.dim_time
 
 
 def build_zone_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The zone dimension with airport and unknown-zone flags."""
     return Layers(spark, folder).gold.dim_zone
 
 
 def build_vendor_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The vendor dimension with the unknown member -1."""
     return Layers(spark, folder).gold.dim_vendor
 
 
 def build_rate_code_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The rate-code dimension with the airport-rate flag."""
     return Layers(spark, folder).gold.dim_rate_code
 
 
 def build_payment_type_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The payment-type dimension with the paid-trip flag."""
     return Layers(spark, folder).gold.dim_payment_type
 
 
 def star_join_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact joined to all nine dimension roles."""
     return reports.star_join_trips(Layers(spark, folder).gold)
 
 
@@ -103,84 +110,104 @@ def revenue_by_month_payment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest pickup zones by borough and zone name, with mean miles and minutes."""
     return reports.top_pickup_zones(Layers(spark, folder).gold, 10, ("borough", "zone_name"))
 
 
 def top_pickup_zone_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The five busiest pickup zone names across boroughs, with mean miles and minutes."""
     return reports.top_pickup_zones(Layers(spark, folder).gold, 5, ("zone_name",))
 
 
 def tip_by_day_part(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and mean tip per pickup day part and weekend flag."""
     return reports.tip_by_day_part(Layers(spark, folder).gold)
 
 
 def ticket_by_day_part(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and mean total fare per pickup day part and weekend flag."""
     return reports.ticket_by_day_part(Layers(spark, folder).gold)
 
 
 def payment_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Change in trips per payment type from 2025-01 to 2026-07."""
     monthly = reports.revenue_by_month_payment(Layers(spark, folder).gold)
     return reports.payment_growth(monthly, "2025-01", "2026-07")
 
 
 def monthly_trip_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly trips, revenue, mean distance, duration and passengers, and flex-fare trips."""
     return reports.monthly_trip_kpis(Layers(spark, folder).gold)
 
 
 def month_over_month_by_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per payment type and month beside the calendar month before."""
     monthly = reports.revenue_by_month_payment(Layers(spark, folder).gold)
     return reports.month_over_month_by_payment(monthly)
 
 
 def surcharge_totals_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly congestion, airport and CBD fees and tolls on clean trips."""
     return reports.surcharge_totals_by_month(Layers(spark, folder).gold)
 
 
 def flex_fare_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly share of clean trips and revenue paid as flex fare."""
     return reports.flex_fare_share_by_month(Layers(spark, folder).gold)
 
 
 def borough_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, revenue and mean miles between pickup and dropoff boroughs."""
     return reports.borough_flows(Layers(spark, folder).gold)
 
 
 def airport_trips_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly count, share and mean total of airport trips."""
     return reports.airport_trips_by_month(Layers(spark, folder).gold)
 
 
 def demand_by_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and mean duration per ISO weekday and pickup hour."""
     return reports.demand_by_weekday_hour(Layers(spark, folder).gold)
 
 
 def rush_hour_share_by_vendor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vendor, trips and the share picked up in the rush-hour window."""
     return reports.rush_hour_share_by_vendor(Layers(spark, folder).gold)
 
 
 def rate_code_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly trips and revenue per rate code, with the airport-rate flag."""
     return reports.rate_code_mix_by_month(Layers(spark, folder).gold)
 
 
 def tip_rate_by_borough_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Tip as a share of fare per pickup borough and payment type, for paid trips."""
     return reports.tip_rate_by_borough_payment(Layers(spark, folder).gold)
 
 
 def overnight_trips_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips ending on a later day than they start, and month-end crossings, per month."""
     return reports.overnight_trips_by_month(Layers(spark, folder).gold)
 
 
 def speed_by_zone_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean speed per pickup zone and hour over moving trips."""
     return reports.speed_by_zone_hour(Layers(spark, folder).gold)
 
 
 def top_revenue_zones_per_borough(spark: SparkSession, folder: str) -> DataFrame:
+    """The three pickup zones with most revenue in each borough."""
     return reports.top_revenue_zones_per_borough(Layers(spark, folder).gold)
 
 
 def request_source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and mean total per normalized request source, from 2026-06 on."""
     return reports.request_source_mix(Layers(spark, folder).gold)
 
 
 def approx_duration_quantiles_by_borough(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and approximate median and 90th-percentile minutes per borough."""
     return reports.duration_quantiles_by_borough(Layers(spark, folder).gold)
 
 
@@ -193,24 +220,29 @@ def _lookups(layers: Layers) -> dict[str, DataFrame]:
 
 
 def check_silver_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs in the Silver columns that must always be filled."""
     return quality.check_silver_not_null(Layers(spark, folder).silver)
 
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated values of every declared key across lookups, Silver, dimensions and fact."""
     layers = Layers(spark, folder)
     return quality.check_unique_keys(_lookups(layers), layers.silver, layers.gold)
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Values outside the accepted lists for codes, verdict labels and day parts."""
     layers = Layers(spark, folder)
     return quality.check_accepted_values(layers.silver, layers.audit, layers.gold.dim_time)
 
 
 def check_fact_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact keys without a dimension row, for all nine roles."""
     return quality.check_fact_relationships(Layers(spark, folder).gold)
 
 
 def check_fact_business_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows breaking the duration, total, distance and passenger rules."""
     return quality.check_fact_business_rules(Layers(spark, folder).gold.fact)
 
 
@@ -222,11 +254,13 @@ def reconcile_raw_bronze(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """Every Bronze row classified once; valid rows equal Silver rows."""
     layers = Layers(spark, folder)
     return quality.reconcile_classification(layers.bronze, layers.summary, layers.silver)
 
 
 def reconcile_fact_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact and Silver hold the same number of rows."""
     layers = Layers(spark, folder)
     return quality.reconcile_fact_silver(layers.silver, layers.gold.fact)
 
@@ -244,62 +278,77 @@ def quality_gate_report(spark: SparkSession, folder: str) -> DataFrame:
 # Profiles -----------------------------------------------------------------------------------
 
 def load_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and latest load time per loaded monthly file."""
     return profiles.load_summary(Layers(spark, folder).raw)
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs per raw column over all RAW rows, in one pass."""
     return profiles.null_profile(Layers(spark, folder).raw)
 
 
 def null_profile_by_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and NULLs of the flex-fare columns per raw payment type."""
     return profiles.null_profile_by_payment(Layers(spark, folder).raw)
 
 
 def tail_profile_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate tail percentiles of distance, total and duration, with exact maxima."""
     return profiles.tail_profile_approx(Layers(spark, folder).raw)
 
 
 def tail_profile_exact(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact interpolated tail percentiles of distance, total and duration, with maxima."""
     return profiles.tail_profile_exact(Layers(spark, folder).raw)
 
 
 def key_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows beside exact distinct counts of file names and trip keys."""
     return profiles.audit_key_cardinality(Layers(spark, folder).audit)
 
 
 def condition_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """RAW rows with values the cleaning corrects and anomalies it tolerates."""
     return profiles.condition_profile(Layers(spark, folder).raw)
 
 
 def match_reversals(spark: SparkSession, folder: str) -> DataFrame:
+    """Negative-total rows, flagged when a positive trip mirrors them."""
     return profiles.match_reversals(silver.standardize_trips(Layers(spark, folder).raw))
 
 
 def reversal_summary_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source period, negative-total rows, mirrored rows and their totals."""
     return profiles.reversal_summary_by_month(silver.standardize_trips(Layers(spark, folder).raw))
 
 
 def quality_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per quality result over all periods, with each result's share."""
     return profiles.quality_totals(Layers(spark, folder).summary)
 
 
 def rejection_rate_by_file_vendor(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file and conformed vendor, rejected, duplicated and kept rows."""
     return profiles.rejection_rate_by_file_vendor(Layers(spark, folder).audit)
 
 
 def late_record_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Out-of-period pickups per file: previous-month late records versus clock errors."""
     return profiles.late_record_profile(Layers(spark, folder).audit)
 
 
 def duplicate_rate_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file, repeats within the file, rows shared with other files and rows ranked down."""
     return profiles.duplicate_rate_by_file(Layers(spark, folder).audit)
 
 
 def cross_file_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every copy of trips whose raw record appears in more than one file."""
     return profiles.cross_file_duplicates(Layers(spark, folder).audit)
 
 
 def approx_distinct_trips_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and an approximate distinct trip count per source period."""
     return profiles.approx_distinct_trips_by_month(Layers(spark, folder).audit)
 
 
@@ -348,6 +397,7 @@ def apply_file_reloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reload_change_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per re-delivered file, raw rows removed, added and kept against the loaded version."""
     layers = Layers(spark, folder)
     return ingest.reload_changes(layers.raw, layers.tables.trip_reloads)
 
@@ -377,10 +427,12 @@ def widen_bronze_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def discover_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Loadable monthly files in the landing listing, with their latest version."""
     return ingest.discover_landing_files(Layers(spark, folder).tables.landing_files)
 
 
 def plan_monthly_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load request: load, skip, unpublished or invalid."""
     t = Layers(spark, folder).tables
     return ingest.plan_loads(t.load_requests, t.landing_files, t.trip_records)
 
