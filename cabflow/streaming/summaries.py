@@ -1,6 +1,6 @@
 """Summaries kept current while RAW files stream in.
 
-``stream_load_summary`` is a plain streaming aggregation.  The quality
+``LoadSummaryState`` merges per-file counts batch by batch.  The quality
 summary and the revenue report depend on duplicate ranking across all files,
 where a later load can demote a row counted earlier.  ``AuditState`` keeps,
 per trip key, only the best-ranked copy seen so far, and per micro-batch
@@ -34,23 +34,61 @@ def raw_stream(spark: SparkSession, landing: str, schema: StructType = taxi.RAW_
     return reader.parquet(landing)
 
 
-def run_stream_load_summary(spark: SparkSession, landing: str, target: str, checkpoint: str) -> None:
-    """Maintain rows and latest load time per file at ``target`` until the input is drained."""
-    agg = raw_stream(spark, landing).groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("row_count"), F.max("loaded_at").alias("last_loaded_at"))
+class LoadSummaryState:
+    """Rows and latest load time per file, merged batch by batch.
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+    Each micro-batch is reduced to one row per file, added to the summary
+    written by the previous batch, and written to the other of two slots, so
+    a replayed batch gives the same summary (exactly once).
+    """
+
+    SCHEMA = "source_file string, row_count bigint, last_loaded_at timestamp"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _slot(self, batch_id: int) -> str:
+        return f"{self.root}/summary/slot={batch_id % 2}"
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        previous = self.spark.createDataFrame([], self.SCHEMA)
+        if batch_id > 0 and table_exists(self.spark, self._slot(batch_id - 1)):
+            previous = self.spark.read.parquet(self._slot(batch_id - 1))
+        arrived = batch.groupBy("source_file").agg(
+            F.count(F.lit(1)).alias("row_count"), F.max("loaded_at").alias("last_loaded_at"))
+        merged = previous.unionByName(arrived).groupBy("source_file").agg(
+            F.sum("row_count").cast("long").alias("row_count"), F.max("last_loaded_at").alias("last_loaded_at"))
+        merged.write.mode("overwrite").parquet(self._slot(batch_id))
+        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite") \
+            .parquet(f"{self.root}/last_batch")
 
-    q = (agg.writeStream.outputMode("complete").foreachBatch(publish)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    def summary(self) -> DataFrame:
+        path = f"{self.root}/last_batch"
+        if not table_exists(self.spark, path):
+            return read_load_summary(self.spark.createDataFrame([], self.SCHEMA))
+        b = self.spark.read.parquet(path).first()["batch_id"]
+        return read_load_summary(self.spark.read.parquet(self._slot(b)))
+
+
+def run_stream_load_summary(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
+                            max_files_per_trigger: int | None = 4) -> LoadSummaryState:
+    """Maintain rows and latest load time per file until the input is drained."""
+    state = LoadSummaryState(spark, state_root)
+    q = (raw_stream(spark, landing, max_files_per_trigger=max_files_per_trigger).writeStream
+         .foreachBatch(state.process).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
     q.awaitTermination()
+    if q.exception():
+        raise q.exception()
+    return state
 
 
-def read_load_summary(spark: SparkSession, target: str) -> DataFrame:
-    df = spark.read.parquet(target)
-    return df.select(F.nullif(F.regexp_extract("source_file", r"[0-9]{4}-[0-9]{2}", 0), F.lit("")).alias("period"),
-                     "source_file", "row_count", "last_loaded_at")
+def read_load_summary(summary: DataFrame) -> DataFrame:
+    """The per-file summary with its ``YYYY-MM`` period."""
+    return summary.select(
+        F.nullif(F.regexp_extract("source_file", r"[0-9]{4}-[0-9]{2}", 0), F.lit("")).alias("period"),
+        "source_file", "row_count", "last_loaded_at")
 
 
 _ORDER = "best_order"
@@ -198,5 +236,5 @@ def run_audit_stream(spark: SparkSession, landing: str, state_root: str, checkpo
     return state
 
 
-__all__ = ["AuditState", "load_summary", "raw_stream", "read_load_summary", "run_audit_stream",
-           "run_stream_load_summary"]
+__all__ = ["AuditState", "LoadSummaryState", "load_summary", "raw_stream", "read_load_summary",
+           "run_audit_stream", "run_stream_load_summary"]

@@ -61,3 +61,21 @@ def test_audit_state_revises_earlier_counts_like_the_batch_summary(spark, small_
     revenue = state.revenue_by_month_payment(payments).collect()
     assert sorted((r.year_month, r.trips) for r in revenue) == [("2025-07", 1), ("2025-08", 1)]
     assert isinstance(AuditState(spark, root).last_batch(), int)
+
+
+def test_load_summary_stream_matches_batch_after_restart(spark):
+    from cabflow.plans.profiles import load_summary
+    from cabflow.streaming.summaries import run_stream_load_summary
+
+    later = LOADED + dt.timedelta(hours=3)
+    first = [base_row(source_row_number=i) for i in range(1, 4)]
+    second = [base_row(source_file="yellow_tripdata_2025-08.parquet", loaded_at=later, source_row_number=1),
+              base_row(source_row_number=9, loaded_at=later)]
+    landing, root, ckpt = _tmp(), _tmp() + "/state", _tmp() + "/ckpt"
+    _drop_file(spark, raw_frame(spark, first), landing, "a.parquet", 1_000_000)
+    run_stream_load_summary(spark, landing, root, ckpt)
+    _drop_file(spark, raw_frame(spark, second), landing, "b.parquet", 1_000_100)
+    state = run_stream_load_summary(spark, landing, root, ckpt)
+    got = sorted(map(tuple, state.summary().collect()))
+    want = sorted(map(tuple, load_summary(raw_frame(spark, first + second)).collect()))
+    assert got == want
