@@ -63,6 +63,7 @@ def test_unreadable_file_fails_and_keeps_previous_rows(spark, folders):
     landing, raw_dir, _ = folders
     _write_month(spark, landing, "2025-01", [base_row()])
     ingest.ingest_periods(spark, landing, raw_dir, ["2025-01"], loaded_at=T0)
+    # A file made up for the test, with a value that cannot be read as the declared type.
     bad = spark.createDataFrame([(1.5,)], "VendorID double")
     staged = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     bad.coalesce(1).write.mode("overwrite").parquet(staged)
@@ -101,6 +102,7 @@ def test_reloads_replace_whole_files_and_bronze_refreshes_only_changed_files(spa
 
 
 def test_seeds_keep_commas_and_fail_on_bad_values(spark):
+    # Lookup rows made up for the test, including deliberately malformed files below.
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     vendors = os.path.join(root, "vendors.csv")
     with open(vendors, "w") as f:

@@ -1,4 +1,6 @@
-"""Streaming ingest and incrementally maintained summaries, on files written by the test."""
+"""Streaming ingest and incrementally maintained summaries, on files written by the test.
+
+All trip rows are made up for the tests."""
 
 from __future__ import annotations
 
