@@ -30,6 +30,20 @@ def row_bound(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> int:
     return known
 
 
+def row_bounds(dfs: Sequence[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> list[int]:
+    """Proven row bounds of several DataFrames; the unknown ones are counted
+    together in one job (each count stops at ``max_rows + 1``)."""
+    unknown = [i for i, df in enumerate(dfs) if getattr(df, _ROW_BOUND, None) is None]
+    if unknown:
+        stacked = None
+        for i in unknown:
+            part = dfs[i].limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+            stacked = part if stacked is None else stacked.unionByName(part)
+        for r in stacked.collect():
+            setattr(dfs[r["i"]], _ROW_BOUND, int(r["n"]))
+    return [getattr(df, _ROW_BOUND) for df in dfs]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, source: DataFrame | None = None) -> DataFrame:
     """``df`` hinted for broadcast only if it has at most ``max_rows`` rows.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cabflow.functions import date_key, whole_units_between
 from cabflow.functions.numeric import div_half_up
 from cabflow.operators.dimensions import calendar_dimension, hour_dimension
-from cabflow.operators.joins import row_bound, with_row_bound
+from cabflow.operators.joins import row_bounds, with_row_bound
 from cabflow.plans import taxi
 
 FACT_COLUMNS = [
@@ -123,12 +123,13 @@ def build_gold(silver: DataFrame, zones: DataFrame, vendors: DataFrame, rates: D
     bounds (one row per lookup row; the vendor dimension adds one), so joins
     can broadcast them without counting again."""
     spark = silver.sparkSession
+    nz, nv, nr, np_ = row_bounds([zones, vendors, rates, payments])
     return Gold(
         fact=trip_fact(silver),
         dim_date=date_dimension(spark),
         dim_time=time_dimension(spark),
-        dim_zone=with_row_bound(zone_dimension(zones), row_bound(zones)),
-        dim_vendor=with_row_bound(vendor_dimension(vendors), row_bound(vendors) + 1),
-        dim_rate_code=with_row_bound(rate_code_dimension(rates), row_bound(rates)),
-        dim_payment_type=with_row_bound(payment_type_dimension(payments), row_bound(payments)),
+        dim_zone=with_row_bound(zone_dimension(zones), nz),
+        dim_vendor=with_row_bound(vendor_dimension(vendors), nv + 1),
+        dim_rate_code=with_row_bound(rate_code_dimension(rates), nr),
+        dim_payment_type=with_row_bound(payment_type_dimension(payments), np_),
     )
