@@ -155,3 +155,13 @@ def test_calendar(spark):
     assert dates.where(F.col("is_weekend")).count() == 208
     row = dates.where(F.col("full_date") == dt.date(2025, 12, 29)).first()
     assert (row.iso_week, row.year, row.day_of_week, row.day_name) == (1, 2025, 1, "Lunes")
+
+
+@pytest.mark.parametrize("name", ["yellow_tripdata_2025-13.parquet", "yellow_tripdata_2025-7.parquet", "trips.parquet"])
+def test_file_name_without_valid_period(spark, name):
+    from cabflow.plans.bronze import to_bronze
+
+    raw = raw_frame(spark, [base_row(source_file=name)])
+    assert to_bronze(raw).first()["_source_period"] is None
+    audit = silver.silver_audit(raw).first()
+    assert audit.source_period is None and audit.rejection_reason is None
