@@ -21,7 +21,8 @@ from cabflow.operators.joins import bounded_broadcast
 from cabflow.plans import taxi
 from cabflow.plans.gold import date_dimension, payment_type_dimension
 from cabflow.plans.profiles import load_summary
-from cabflow.plans.silver import first_true_rule, standardize_trips, validity_rules
+from cabflow.operators.classify import first_true_rule
+from cabflow.plans.silver import standardize_trips, validity_rules
 from cabflow.sources.sinks import table_exists
 
 
