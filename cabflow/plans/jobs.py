@@ -314,12 +314,12 @@ def condition_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_reversals(spark: SparkSession, folder: str) -> DataFrame:
     """Negative-total rows, flagged when a positive trip mirrors them."""
-    return profiles.match_reversals(silver.standardize_trips(Layers(spark, folder).raw))
+    return profiles.match_reversals(Layers(spark, folder).audit)
 
 
 def reversal_summary_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per source period, negative-total rows, mirrored rows and their totals."""
-    return profiles.reversal_summary_by_month(silver.standardize_trips(Layers(spark, folder).raw))
+    return profiles.reversal_summary_by_month(Layers(spark, folder).audit)
 
 
 def quality_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,7 +116,8 @@ REVERSAL_KEYS = ["vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_loc
 
 def match_reversals(standardized: DataFrame) -> DataFrame:
     """Negative-total rows, flagged when a positive row mirrors them (same vendor,
-    times and zones, opposite total).  Nothing is removed."""
+    times and zones, opposite total).  Nothing is removed.  ``standardized``
+    holds standardized rows (the audit, which already has them, will do)."""
     flagged = mirror_flag(standardized, REVERSAL_KEYS, "total_amount")
     return flagged.select("source_file", "source_row_number", "total_amount", "has_mirror")
 
