@@ -30,8 +30,9 @@ def _write_read(df: DataFrame, spark: SparkSession, name: str, partition_by: str
 
 def standardize_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Conform codes, round amounts, parse flags and text, fill surcharges and
-    compute the trip key for every RAW row."""
-    return silver.standardize_trips(Layers(spark, folder).raw)
+    compute the trip key for every RAW row (read from the written audit, which
+    holds exactly these columns beside the verdict and the rank)."""
+    return Layers(spark, folder).audit.select(*silver.STANDARD_COLUMNS)
 
 
 def build_silver_audit(spark: SparkSession, folder: str) -> DataFrame:
