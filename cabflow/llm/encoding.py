@@ -6,15 +6,19 @@ import json
 import os
 import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# Distinct words remembered by one task; the memo starts afresh beyond it.
-MEMO_WORDS = 600_000
+# Distinct words that one Python worker remembers; the memo starts afresh beyond it.
+MEMO_WORDS = 1_200_000
 
-# A space with white space on both sides may lie inside one run of white space.
-_SPACE_RUN = re.compile(r"\s \s")
+# Texts that can't be cut at every space: one may lie inside a run of white space, or next to a
+# control character that only some patterns count as white space.
+_UNCUT = re.compile(r"\s \s|[\x00\x1c-\x1f]")
+# Where a byte-level vocabulary always starts a new token; letters and digits stay together.
+_PARTS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W_]+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -33,8 +37,8 @@ class TextEncoder:
     """Encodes texts as the ``tokenizers`` library does, without special tokens.
 
     Special tokens' strings inside a text are ordinary text.  Under a
-    byte-level vocabulary no token spans the start of a space-led word, so
-    each distinct word is encoded once per task and remembered.
+    byte-level vocabulary no token spans two words, so each distinct word is
+    encoded once per worker and remembered.
     """
 
     def __init__(self, vocabulary: str):
@@ -60,10 +64,13 @@ class TextEncoder:
             return [self._whole(t) for t in texts]
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
-        words = [None if self.separator in t or _SPACE_RUN.search(t) else t.replace(" ", "\0 ").split("\0")
-                 if "\0" not in t else None for t in texts]
-        self._learn(list({w for ws in words if ws for w in ws if w not in self.memo}))
-        return [self._whole(t) if ws is None else np.frombuffer(b"".join(map(self.memo.__getitem__, ws)), self.dtype)
+        words = [None if self.separator in t or _UNCUT.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
+        new = set().union(*[ws for ws in words if ws]).difference(self.memo)
+        parts = {w: _PARTS.findall(w) for w in new}
+        self._learn(list({p for ps in parts.values() for p in ps if p not in self.memo}))
+        known = self.memo.__getitem__
+        self.memo.update((w, b"".join(map(known, ps))) for w, ps in parts.items() if len(ps) != 1)
+        return [self._whole(t) if ws is None else np.frombuffer(b"".join(map(known, ws)), self.dtype)
                 for t, ws in zip(texts, words)]
 
     def _whole(self, text: str) -> np.ndarray:
@@ -82,7 +89,13 @@ class TextEncoder:
             start = end + self.dtype.itemsize
 
 
-def in_slices(texts: Sequence[str | None], characters: int = 1 << 20) -> Iterator[tuple[int, list[str]]]:
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: str) -> TextEncoder:
+    """The encoder of this Python worker, kept from task to task."""
+    return TextEncoder(vocabulary)
+
+
+def in_slices(texts: Sequence[str | None], characters: int = 1 << 21) -> Iterator[tuple[int, list[str]]]:
     """Runs of ``texts`` (null: empty) of about so many characters, with the index of their first."""
     first, run, size = 0, [], 0
     for i, text in enumerate(texts):

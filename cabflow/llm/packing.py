@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabflow.llm.encoding import TextEncoder, in_slices
+from cabflow.llm.encoding import in_slices, worker_encoder
 from cabflow.llm.storage import written
 
 CAPACITY = 2048
@@ -45,7 +45,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, end_id: int, capacity: i
         encoder, part = None, TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64).tolist()
         for batch in batches:
-            encoder = encoder or TextEncoder(shared.value)
+            encoder = encoder or worker_encoder(shared.value)
             ids = batch["doc_id"].to_pylist()
             for first, texts in in_slices(batch["text"].to_pylist()):
                 rows = []

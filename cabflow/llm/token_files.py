@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cabflow.llm.encoding import TextEncoder, id_type, in_slices
+from cabflow.llm.encoding import id_type, in_slices, worker_encoder
 from cabflow.llm.storage import open_output, open_random_access, written
 from cabflow.session import run_folder
 
@@ -55,7 +55,7 @@ def write_token_files(documents: DataFrame, vocabulary: str, end_id: int | None
             if not batch.num_rows:
                 continue
             if encoder is None:
-                encoder, shard = TextEncoder(shared.value), f"{folder}/{uuid.uuid4().hex}"
+                encoder, shard = worker_encoder(shared.value), f"{folder}/{uuid.uuid4().hex}"
                 tail = np.array([] if end_id is None else [end_id], encoder.dtype).tobytes()
                 ids, places, names = (open_output(f"{shard}.{x}") for x in ("ids", "offsets", "documents"))
                 places.write(np.zeros(1, "<u8").tobytes())
