@@ -6,6 +6,7 @@ from cabflow.functions.cleaning import (
     normalize_text,
     null_outside,
     parse_flag,
+    rounded,
     to_fixed,
 )
 from cabflow.functions.keys import surrogate_key
@@ -23,6 +24,7 @@ __all__ = [
     "normalize_text",
     "null_outside",
     "parse_flag",
+    "rounded",
     "to_fixed",
     "surrogate_key",
     "div_half_up",

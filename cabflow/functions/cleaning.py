@@ -55,13 +55,28 @@ def normalize_text(c: ColumnOrName) -> Column:
     return F.nullif(F.upper(F.trim(_col(c))), F.lit(""))
 
 
-def to_fixed(c: ColumnOrName, precision: int, scale: int = 2) -> Column:
-    """Round a double half-up to ``scale`` places and store it as a decimal.
+def rounded(c: ColumnOrName, scale: int = 2) -> Column:
+    """A double rounded half-up to ``scale`` places, with NaN as NULL.
 
     Spark rounds a double on its shortest decimal text, so 1.005 gives 1.01
-    and 25.299999999999997 gives 25.30.  NaN becomes NULL.
+    and 25.299999999999997 gives 25.30.
+    """
+    return F.round(F.when(~F.isnan(_col(c)), _col(c)), scale)
+
+
+def to_fixed(c: ColumnOrName, precision: int, scale: int = 2, too_large_is_null: bool = False) -> Column:
+    """Round a double half-up to ``scale`` places and store it as a decimal.
+
+    A value that the decimal can't hold fails the job, or becomes NULL with
+    ``too_large_is_null``, for columns whose rounded value is judged before.
     """
-    return F.round(_col(c), scale).try_cast(f"decimal({precision},{scale})")
+    value = rounded(c, scale)
+    fixed = value.try_cast(f"decimal({precision},{scale})")
+    if too_large_is_null:
+        return fixed
+    message = F.concat(F.lit(f"does not fit decimal({precision},{scale}): "), value.cast("string"))
+    return F.when(value.isNotNull() & fixed.isNull(), F.raise_error(message).cast(f"decimal({precision},{scale})")) \
+        .otherwise(fixed)
 
 
 def fill_default(c: ColumnOrName, value) -> Column:

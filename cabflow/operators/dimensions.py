@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.functions.timeparts import date_key, year_month_text
-from cabflow.operators.joins import with_row_bound
 
 
 def _pick(index: Column, values: Sequence[str]) -> Column:
@@ -36,7 +35,7 @@ def calendar_dimension(
         raise ValueError("calendar end precedes its start")
     full_date = F.date_add(F.lit(first), F.col("id").cast("int"))
     weekday = F.weekday(F.col("full_date")) + 1
-    return with_row_bound(
+    return (
         spark.range(days, numPartitions=1)
         .select(full_date.alias("full_date"))
         .select(
@@ -52,15 +51,10 @@ def calendar_dimension(
             _pick(weekday, day_names).alias("day_name"),
             F.weekofyear("full_date").alias("iso_week"),
             weekday.isin(6, 7).alias("is_weekend"),
-        ),
-        days,
+        )
     )
 
 
-def calendar_size(start: str, end: str) -> int:
-    return (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days + 1
-
-
 def hour_dimension(
     spark: SparkSession,
     day_parts: Sequence[tuple[str, int, int]],
@@ -77,10 +71,10 @@ def hour_dimension(
         cond = hour.between(low, high)
         part = F.when(cond, F.lit(name)) if part is None else part.when(cond, F.lit(name))
     hh = F.lpad(hour.cast("string"), 2, "0")
-    return with_row_bound(spark.range(24, numPartitions=1).select(
+    return spark.range(24, numPartitions=1).select(
         hour.alias("time_key"),
         hour.alias("hour_of_day"),
         F.concat(hh, F.lit(":00-"), hh, F.lit(":59")).alias("hour_label"),
         part.alias("day_part"),
         hour.between(*rush_hours).alias("is_rush_hour_window"),
-    ), 24)
+    )

@@ -1,4 +1,4 @@
-"""Joins: size-checked broadcast, star joins over dimension roles, and mirror matching."""
+"""Joins: star joins over dimension roles, and mirror matching."""
 
 from __future__ import annotations
 
@@ -8,53 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-_ROW_BOUND = "_cabflow_row_bound"
-
-
-def with_row_bound(df: DataFrame, rows: int) -> DataFrame:
-    """Record that ``df`` has at most ``rows`` rows (known from how it was built)."""
-    setattr(df, _ROW_BOUND, rows)
-    return df
-
-
-def row_bound(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> int:
-    """A proven upper bound of ``df``'s row count, counting (up to ``max_rows + 1``) once if unknown."""
-    known = getattr(df, _ROW_BOUND, None)
-    if known is None:
-        known = df.limit(max_rows + 1).count()
-        setattr(df, _ROW_BOUND, known)
-    return known
-
-
-def row_bounds(dfs: Sequence[DataFrame], max_rows: int = BROADCAST_ROW_LIMIT) -> list[int]:
-    """Proven row bounds of several DataFrames; the unknown ones are counted
-    together in one job (each count stops at ``max_rows + 1``)."""
-    unknown = [i for i, df in enumerate(dfs) if getattr(df, _ROW_BOUND, None) is None]
-    if unknown:
-        stacked = None
-        for i in unknown:
-            part = dfs[i].limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
-            stacked = part if stacked is None else stacked.unionByName(part)
-        for r in stacked.collect():
-            setattr(dfs[r["i"]], _ROW_BOUND, int(r["n"]))
-    return [getattr(df, _ROW_BOUND) for df in dfs]
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, source: DataFrame | None = None) -> DataFrame:
-    """``df`` hinted for broadcast only if it has at most ``max_rows`` rows.
-
-    The bound comes from ``source`` (a DataFrame ``df`` was projected from,
-    with the same rows) or ``df`` itself: recorded when the table was built,
-    else counted once, stopping at ``max_rows + 1``.  A larger side is left
-    to the planner (a shuffled join).
-    """
-    n = row_bound(source if source is not None else df, max_rows)
-    return F.broadcast(df) if n <= max_rows else df
-
 
 @dataclass(frozen=True)
 class Role:
@@ -68,11 +21,12 @@ class Role:
     prefix: str = ""
 
 
-def star_join(fact: DataFrame, roles: Sequence[Role], max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def star_join(fact: DataFrame, roles: Sequence[Role]) -> DataFrame:
     """Inner equi-join of ``fact`` to each role's dimension.
 
     A fact row with a NULL key, or a key with no dimension row, drops out.
-    Dimensions of bounded size are broadcast, so the fact is never shuffled.
+    Spark broadcasts dimensions below ``spark.sql.autoBroadcastJoinThreshold``,
+    so lookups don't shuffle the fact.
     """
     out = fact
     for i, role in enumerate(roles):
@@ -80,7 +34,6 @@ def star_join(fact: DataFrame, roles: Sequence[Role], max_rows: int = BROADCAST_
         dim = role.dimension.select(
             F.col(role.dim_key).alias(key), *[F.col(c).alias(role.prefix + c) for c in role.columns]
         )
-        dim = bounded_broadcast(dim, max_rows, source=role.dimension)
         out = out.join(dim, F.col(role.fact_key) == F.col(key), "inner").drop(key)
     return out
 

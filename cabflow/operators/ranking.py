@@ -16,7 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_ROWS = 1 << 20
+# Positions per sub-group.  Files loaded together share their load time, so a sub-group may hold this many
+# rows of each of them.
+DEFAULT_BUCKET_ROWS = 1 << 14
 
 
 def row_number_within(
@@ -52,17 +54,15 @@ def row_number_within(
         df.withColumn(bucket, F.floor(F.col(position) / F.lit(bucket_rows)).cast("long"))
         .withColumn(sub, F.struct(*[F.col(c) for c in sub_fields]))
         .drop(bucket)
-        .repartition(F.col(sub))
     )
     sizes = bucketed.groupBy(sub).agg(F.count(F.lit(1)).alias(count))
     field = {c: F.col(f"{sub}.{c}") for c in sub_fields}
     before = Window.partitionBy(*[field[k] for k in keys]).orderBy(
         *[field[n].asc() if asc else field[n].desc() for n, asc in major_order], field[bucket].asc()
     ).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per sub-group, so as large as the input in the worst case: never
-    # broadcast it; the rows are already partitioned on the join key.
-    offsets = sizes.select(sub, F.coalesce(F.sum(count).over(before), F.lit(0)).alias(offset)) \
-        .hint("shuffle_hash")
+    # One row per sub-group, so as large as the input in the worst case: it is
+    # never broadcast, and a merge join can spill.
+    offsets = sizes.select(sub, F.coalesce(F.sum(count).over(before), F.lit(0)).alias(offset)).hint("merge")
 
     inside = Window.partitionBy(sub).orderBy(F.col(position).asc(), *[F.col(t).asc() for t in tie_breakers])
     return (

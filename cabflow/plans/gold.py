@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from cabflow.functions import date_key, whole_units_between
 from cabflow.functions.numeric import div_half_up
 from cabflow.operators.dimensions import calendar_dimension, hour_dimension
-from cabflow.operators.joins import row_bounds, with_row_bound
 from cabflow.plans import taxi
+from cabflow.session import run_folder
+from cabflow.sources.sinks import clear_partition, replace_partitions
 
 FACT_COLUMNS = [
     "trip_key", "pickup_date_key", "pickup_time_key", "dropoff_date_key", "dropoff_time_key",
@@ -117,19 +118,64 @@ class Gold:
         }
 
 
-def build_gold(silver: DataFrame, zones: DataFrame, vendors: DataFrame, rates: DataFrame,
-               payments: DataFrame) -> Gold:
-    """The star over ``silver``.  Lookup-based dimensions carry the lookups' row
-    bounds (one row per lookup row; the vendor dimension adds one), so joins
-    can broadcast them without counting again."""
-    spark = silver.sparkSession
-    nz, nv, nr, np_ = row_bounds([zones, vendors, rates, payments])
+def build_gold(fact: DataFrame, zones: DataFrame, vendors: DataFrame, rates: DataFrame, payments: DataFrame,
+               calendar: tuple[str, str] = (taxi.CALENDAR_START, taxi.CALENDAR_END)) -> Gold:
+    """The star around ``fact``; ``calendar`` is the first and last day of the date dimension."""
+    spark = fact.sparkSession
     return Gold(
-        fact=trip_fact(silver),
-        dim_date=date_dimension(spark),
+        fact=fact,
+        dim_date=date_dimension(spark, *calendar),
         dim_time=time_dimension(spark),
-        dim_zone=with_row_bound(zone_dimension(zones), nz),
-        dim_vendor=with_row_bound(vendor_dimension(vendors), nv + 1),
-        dim_rate_code=with_row_bound(rate_code_dimension(rates), nr),
-        dim_payment_type=with_row_bound(payment_type_dimension(payments), np_),
+        dim_zone=zone_dimension(zones),
+        dim_vendor=vendor_dimension(vendors),
+        dim_rate_code=rate_code_dimension(rates),
+        dim_payment_type=payment_type_dimension(payments),
     )
+
+
+def calendar_range(trips: DataFrame) -> tuple[str, str]:
+    """First day of the earliest and last day of the latest year in which ``trips`` start or end.
+
+    Without any time, the range is the standard one.
+    """
+    both = F.explode(F.array("pickup_datetime", "dropoff_datetime"))
+    first, last = trips.select(both.alias("t")).agg(F.year(F.min("t")), F.year(F.max("t"))).first()
+    return (taxi.CALENDAR_START, taxi.CALENDAR_END) if first is None else (f"{first:04}-01-01", f"{last:04}-12-31")
+
+
+def write_fact(fact: DataFrame, target: str) -> None:
+    """Write ``fact`` partitioned by source period, in files of even size and few per period."""
+    fact.hint("rebalance", "source_period").write.partitionBy("source_period").parquet(target)
+
+
+def refresh_fact(fact: DataFrame, target: str) -> int:
+    """Bring the published fact at ``target`` to the rows of ``fact``; returns the number of periods rewritten.
+
+    Periods are compared by their number of rows and the sum of the rows'
+    hashes.  New rows are staged before partitions are swapped, so a failed
+    refresh leaves the published fact as it was.
+    """
+    spark = fact.sparkSession
+    staged = run_folder(spark, "staged-fact")
+    write_fact(fact, staged)
+    new = spark.read.schema(fact.schema).parquet(staged).select(*FACT_COLUMNS)
+    old = spark.read.schema(fact.schema).parquet(target).select(*FACT_COLUMNS)
+
+    def prints(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy("source_period").agg(F.struct(
+            F.count(F.lit(1)), F.sum(F.xxhash64(*FACT_COLUMNS).cast("decimal(38,0)"))).alias(side))
+
+    before = prints(old, "before").withColumnRenamed("source_period", "old_period")
+    changed = (prints(new, "after").join(before, F.col("source_period").eqNullSafe(F.col("old_period")), "full")
+               .where(~F.col("before").eqNullSafe(F.col("after")))
+               .select(F.coalesce("source_period", "old_period").alias("period"), F.col("after").isNull().alias("gone"))
+               .collect())
+    kept = [r.period for r in changed if not r.gone]
+    if kept:
+        some = F.col("source_period").isin([p for p in kept if p is not None])
+        replace_partitions(new.where(some | F.col("source_period").isNull() if None in kept else some), target,
+                           "source_period")
+    for r in changed:
+        if r.gone:
+            clear_partition(new, target, "source_period", r.period)
+    return len(changed)

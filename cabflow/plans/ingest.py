@@ -8,19 +8,24 @@ pruned to its partition.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.operators.joins import bounded_broadcast
 from cabflow.plans import taxi
 from cabflow.plans.bronze import to_bronze
-from cabflow.sources.files import read_by_name, with_lineage
-from cabflow.sources.sinks import replace_partitions, table_exists
+from cabflow.sources.files import load_files
+from cabflow.sources.sinks import clear_partition, replace_partitions, table_exists
 
-VALID_PERIOD = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
-TRIP_FILE_NAME = r"^yellow_tripdata_[0-9]{4}-(0[1-9]|1[0-2])\.parquet$"
+VALID_PERIOD = r"[0-9]{4}-(0[1-9]|1[0-2])"
+TRIP_FILE_NAME = r"yellow_tripdata_[0-9]{4}-(0[1-9]|1[0-2])\.parquet"
+
+
+def matches_whole(text: Column, pattern: str) -> Column:
+    """Whether ``pattern`` covers all of ``text``, a final line break included."""
+    return text.rlike(rf"\A(?:{pattern})\z")
 
 
 def read_raw(spark: SparkSession, target: str) -> DataFrame:
@@ -30,9 +35,10 @@ def read_raw(spark: SparkSession, target: str) -> DataFrame:
 
 def read_bronze(spark: SparkSession, target: str, extra: Sequence[str] = ()) -> DataFrame:
     """The Bronze table at ``target``; ``extra`` columns added by later model versions read NULL for old files."""
-    df = spark.read.option("mergeSchema", "true").parquet(target)
-    cols = [*taxi.BRONZE_COLUMNS, *extra]
-    return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in cols])
+    declared = to_bronze(spark.createDataFrame([], taxi.RAW_SCHEMA)).schema
+    for c in extra:
+        declared = declared.add(c, "string")
+    return spark.read.schema(declared).parquet(target).select(*taxi.BRONZE_COLUMNS, *extra)
 
 
 def plan_loads(requests: DataFrame, available_files: DataFrame, raw: DataFrame) -> DataFrame:
@@ -42,10 +48,10 @@ def plan_loads(requests: DataFrame, available_files: DataFrame, raw: DataFrame)
     Periods must be exactly ``YYYY-MM`` with month 01-12; each request is
     judged against the tables as given.
     """
-    loaded = bounded_broadcast(raw.select(F.col("source_file").alias("__loaded")).distinct())
-    published = bounded_broadcast(available_files.select(F.col("file_name").alias("__published")).distinct())
+    loaded = raw.select(F.col("source_file").alias("__loaded")).distinct()
+    published = available_files.select(F.col("file_name").alias("__published")).distinct()
     wanted = F.concat(F.lit(taxi.FILE_PREFIX), F.col("requested_period"), F.lit(taxi.FILE_SUFFIX))
-    valid = F.coalesce(F.col("requested_period").rlike(VALID_PERIOD), F.lit(False))
+    valid = F.coalesce(matches_whole(F.col("requested_period"), VALID_PERIOD), F.lit(False))
     judged = (
         requests.withColumn("__file", F.when(valid, wanted))
         .join(loaded, F.col("__file") == F.col("__loaded"), "left")
@@ -68,7 +74,7 @@ def discover_landing_files(listing: DataFrame, prefix: str = taxi.LANDING_PREFIX
     """
     files = listing.where(
         (F.col("file_path") == F.concat(F.lit(prefix), F.col("file_name")))
-        & F.col("file_name").rlike(TRIP_FILE_NAME)
+        & matches_whole(F.col("file_name"), TRIP_FILE_NAME)
     ).dropDuplicates(["file_path", "modified_at"])
     return files.groupBy("file_name").agg(
         F.count_distinct("modified_at").alias("versions"),
@@ -82,7 +88,7 @@ def discover_landing_files(listing: DataFrame, prefix: str = taxi.LANDING_PREFIX
 
 def apply_reloads(raw: DataFrame, reloads: DataFrame) -> DataFrame:
     """RAW after re-deliveries: every file present in ``reloads`` is replaced whole."""
-    files = bounded_broadcast(reloads.select("source_file").distinct())
+    files = reloads.select("source_file").distinct()
     return raw.join(files, "source_file", "left_anti").select(*taxi.RAW_TABLE_COLUMNS).unionByName(
         reloads.select(*taxi.RAW_TABLE_COLUMNS))
 
@@ -101,7 +107,7 @@ def reload_changes(raw: DataFrame, reloads: DataFrame) -> DataFrame:
     Copies are counted per distinct raw record with a map-side-combined
     aggregate, so a record repeated very often is one row in the shuffle.
     """
-    files = bounded_broadcast(reloads.select("source_file").distinct())
+    files = reloads.select("source_file").distinct()
     old = raw.join(files, "source_file", "left_semi").select("source_file", *taxi.RAW_COLUMNS,
                                                               F.lit(1).alias("__old"), F.lit(0).alias("__new"))
     new = reloads.select("source_file", *taxi.RAW_COLUMNS, F.lit(0).alias("__old"), F.lit(1).alias("__new"))
@@ -141,9 +147,8 @@ def refresh_bronze(spark: SparkSession, raw: DataFrame, bronze_target: str, full
     """
     first = not table_exists(spark, bronze_target)
     if first or full_refresh:
-        rows = model(raw, processed_at)
-        rows.write.mode("overwrite").partitionBy("_source_file").parquet(bronze_target)
-        files = _partition_values(spark, bronze_target, "_source_file")
+        files = sorted(r["source_file"] for r in raw.select("source_file").distinct().collect())
+        replace_partitions(model(raw, processed_at), bronze_target, "_source_file")
     else:
         existing = spark.read.parquet(bronze_target)
         files = sorted(r["source_file"] for r in changed_files(raw, existing).collect())
@@ -155,15 +160,50 @@ def refresh_bronze(spark: SparkSession, raw: DataFrame, bronze_target: str, full
     return files, written
 
 
-def _partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of a partition column, read from the partition folder names (no scan)."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = column + "="
-    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
-    return sorted(unescape(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(root)
-                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+def refresh_bronze_logged(spark: SparkSession, raw: DataFrame, bronze_target: str, log_target: str) -> None:
+    """``refresh_bronze``, with one row per rewritten file appended to the log at ``log_target``.
+
+    Columns: ``run_number`` (from 1), ``source_file``, ``rows_written``,
+    ``loaded_at`` (the file's latest load) and ``refreshed_at``.  A run that
+    rewrites nothing is logged with a null file and 0 rows.
+    """
+    started = dt.datetime.now(dt.timezone.utc)
+    run = 1
+    if table_exists(spark, log_target):
+        run += spark.read.schema(REFRESH_LOG).parquet(log_target).agg(F.max("run_number")).first()[0]
+    files, _ = refresh_bronze(spark, raw, bronze_target)
+    if files:
+        rows = (read_bronze(spark, bronze_target).where(F.col("_source_file").isin(files))
+                .groupBy(F.col("_source_file").alias("source_file"))
+                .agg(F.count(F.lit(1)).alias("rows_written"), F.max("_loaded_at").alias("loaded_at")))
+    else:
+        rows = spark.createDataFrame([(None, 0, None)], "source_file string, rows_written long, loaded_at timestamp")
+    (rows.select(F.lit(run).alias("run_number"), "source_file", "rows_written", "loaded_at",
+                 F.lit(started).cast("timestamp").alias("refreshed_at"))
+     .coalesce(1).write.mode("append").parquet(log_target))
+
+
+REFRESH_LOG = "run_number int, source_file string, rows_written long, loaded_at timestamp, refreshed_at timestamp"
+
+
+def reconcile_landing(spark: SparkSession, landing: str, raw: DataFrame) -> DataFrame:
+    """Rows stored in each Parquet file of ``landing`` beside the RAW rows of that file name.
+
+    Columns: ``source_file``, ``landing_rows``, ``raw_rows`` (null where the
+    file is absent) and ``matches``.  Only footers are read for the count;
+    the listing keeps files without rows.
+    """
+    name = F.element_at(F.split("path", "/"), -1)
+    listed = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(landing)
+              .select(F.url_decode(name).alias("source_file")))
+    stored = (spark.read.schema(taxi.FILE_SCHEMA).option("pathGlobFilter", "*.parquet").parquet(landing)
+              .groupBy(F.col("_metadata.file_name").alias("source_file")).agg(F.count(F.lit(1)).alias("stored")))
+    found = listed.join(stored, "source_file", "left").select(
+        "source_file", F.coalesce("stored", F.lit(0)).cast("long").alias("landing_rows"))
+    loaded = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("raw_rows"))
+    return found.join(loaded, "source_file", "full").select(
+        "source_file", "landing_rows", "raw_rows",
+        F.coalesce(F.col("landing_rows") == F.col("raw_rows"), F.lit(False)).alias("matches"))
 
 
 def ingest_periods(spark: SparkSession, landing: str, raw_target: str, periods: Sequence[str],
@@ -177,8 +217,6 @@ def ingest_periods(spark: SparkSession, landing: str, raw_target: str, periods:
     staged.  Returns the load summary of the loaded periods (rows and latest
     load time per file); it is empty when nothing was loaded.
     """
-    import re
-
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     loaded = set()
     if table_exists(spark, raw_target):
@@ -191,7 +229,7 @@ def ingest_periods(spark: SparkSession, landing: str, raw_target: str, periods:
     published = {s.getPath().getName() for s in fs.listStatus(root)}
     chosen = []
     for period in dict.fromkeys(periods):
-        if period is None or not re.match(VALID_PERIOD, period):
+        if period is None or not re.fullmatch(VALID_PERIOD, period):
             continue
         name = taxi.file_name_for(period)
         if name in published and (force or name not in loaded):
@@ -200,9 +238,13 @@ def ingest_periods(spark: SparkSession, landing: str, raw_target: str, periods:
     if not chosen:
         return spark.createDataFrame([], "period string, source_file string, row_count long, "
                                          "last_loaded_at timestamp")
-    rows = with_lineage(read_by_name(spark, chosen, schema), loaded_at)
-    replace_partitions(rows.select(*taxi.RAW_TABLE_COLUMNS), raw_target, "source_file")
+    rows = load_files(spark, chosen, schema, loaded_at).select(*taxi.RAW_TABLE_COLUMNS)
+    replace_partitions(rows, raw_target, "source_file")
     from cabflow.plans.profiles import load_summary
 
     names = [p.rsplit("/", 1)[1] for p in chosen]
-    return load_summary(read_raw(spark, raw_target).where(F.col("source_file").isin(names)))
+    summary = load_summary(read_raw(spark, raw_target).where(F.col("source_file").isin(names)))
+    stale = summary.where(F.col("last_loaded_at") != F.lit(loaded_at).cast("timestamp")).collect()
+    for row in stale:  # the new file has no rows, so its old ones were not replaced
+        clear_partition(rows, raw_target, "source_file", row["source_file"])
+    return load_summary(read_raw(spark, raw_target).where(F.col("source_file").isin(names))) if stale else summary

@@ -9,19 +9,19 @@ back, so consumers never recompute the layer.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabflow.plans import bronze, gold, ingest, profiles, quality, reports, silver
 from cabflow.plans.layers import Layers
 from cabflow.session import run_folder
 
 
-def _write_read(df: DataFrame, spark: SparkSession, name: str, partition_by: str | None = None) -> DataFrame:
+def _write_read(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = run_folder(spark, name)
-    writer = df.write.mode("error")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+    df.write.parquet(path)
     out = spark.read.parquet(path)
     return out.select(*df.columns)
 
@@ -30,9 +30,8 @@ def _write_read(df: DataFrame, spark: SparkSession, name: str, partition_by: str
 
 def standardize_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Conform codes, round amounts, parse flags and text, fill surcharges and
-    compute the trip key for every RAW row (read from the written audit, which
-    holds exactly these columns beside the verdict and the rank)."""
-    return Layers(spark, folder).audit.select(*silver.STANDARD_COLUMNS)
+    compute the trip key for every RAW row."""
+    return silver.standardize_trips(Layers(spark, folder).raw)
 
 
 def build_silver_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,8 +46,7 @@ def build_silver_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_silver_trips_valid_first(spark: SparkSession, folder: str) -> DataFrame:
     """Clean trips where a valid copy of a trip outranks its rejected copies."""
-    audit = silver.silver_audit(Layers(spark, folder).raw, valid_first=True)
-    return silver.silver_trips(audit)
+    return silver.best_valid_trips(Layers(spark, folder).audit)
 
 
 def build_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,37 +63,37 @@ def quarantine_rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_trip_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The trip fact, written partitioned by source period."""
-    return _write_read(Layers(spark, folder).gold.fact, spark, "fct_trips", partition_by="source_period")
+    return Layers(spark, folder).fact
 
 
 def build_date_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The calendar dimension: one row per day of the default range."""
-    return Layers(spark, folder).gold.dim_date
+    return gold.date_dimension(spark)
 
 
 def build_time_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The hour-of-day dimension: label, day part and rush-hour flag."""
-    return Layers(spark, folder).gold.dim_time
+    return gold.time_dimension(spark)
 
 
 def build_zone_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The zone dimension with airport and unknown-zone flags."""
-    return Layers(spark, folder).gold.dim_zone
+    return gold.zone_dimension(Layers(spark, folder).tables.taxi_zones)
 
 
 def build_vendor_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The vendor dimension with the unknown member -1."""
-    return Layers(spark, folder).gold.dim_vendor
+    return gold.vendor_dimension(Layers(spark, folder).tables.vendor_codes)
 
 
 def build_rate_code_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The rate-code dimension with the airport-rate flag."""
-    return Layers(spark, folder).gold.dim_rate_code
+    return gold.rate_code_dimension(Layers(spark, folder).tables.rate_codes)
 
 
 def build_payment_type_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The payment-type dimension with the paid-trip flag."""
-    return Layers(spark, folder).gold.dim_payment_type
+    return gold.payment_type_dimension(Layers(spark, folder).tables.payment_codes)
 
 
 def star_join_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,8 +130,12 @@ def ticket_by_day_part(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Change in trips per payment type from 2025-01 to 2026-07."""
-    monthly = reports.revenue_by_month_payment(Layers(spark, folder).gold)
-    return reports.payment_growth(monthly, "2025-01", "2026-07")
+    base, current = "2025-01", "2026-07"
+    # A clean trip starts in its source period, if it has both.
+    period = F.col("source_period")
+    star = Layers(spark, folder).gold
+    months = star.fact.where(period.isNull() | period.isin(F.lit(f"{base}-01").cast("date"), F.lit(f"{current}-01").cast("date")))
+    return reports.payment_growth(reports.revenue_by_month_payment(replace(star, fact=months)), base, current)
 
 
 def monthly_trip_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,7 +273,7 @@ def quality_gate_report(spark: SparkSession, folder: str) -> DataFrame:
     layers = Layers(spark, folder)
     audit = layers.audit
     silver_rows = silver.silver_trips(audit)
-    g = gold.build_gold(silver_rows, *_lookups(layers).values())
+    g = gold.build_gold(gold.trip_fact(silver_rows), *_lookups(layers).values())
     return quality.quality_gate_report(layers.raw, layers.bronze, _lookups(layers), audit, silver_rows,
                                        silver.quality_summary(audit), g)
 
@@ -370,8 +372,6 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def counts_of(named: list[tuple[str, DataFrame]]) -> DataFrame:
-    from pyspark.sql import functions as F
-
     out = None
     for name, df in named:
         part = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
@@ -379,6 +379,46 @@ def counts_of(named: list[tuple[str, DataFrame]]) -> DataFrame:
     return out
 
 
+def build_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined rows and their totals per source period and reason, hand-loaded files included."""
+    return silver.quarantine_summary(silver.silver_audit(_with_strays(spark, folder)))
+
+
+def build_trip_calendar(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """The date dimension over the years of all clean trips, hand-loaded files included, or from ``start`` to ``end``."""
+    if not (start and end):
+        first, last = gold.calendar_range(silver.silver_trips(silver.silver_audit(_with_strays(spark, folder))))
+        start, end = start or first, end or last
+    return gold.date_dimension(spark, start, end)
+
+
+def daily_trip_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue for every calendar day with a seven-day average."""
+    return reports.daily_trip_trend(Layers(spark, folder).fact)
+
+
+def restate_months_after_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """How the re-delivered files change each month's clean trips and revenue."""
+    layers = Layers(spark, folder)
+    after = silver.silver_trips(silver.silver_audit(ingest.apply_reloads(layers.raw, layers.tables.trip_reloads)))
+    return reports.months_restated(layers.silver, after)
+
+
+def refresh_fact_after_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the trip fact, then bring it up to date with the re-delivered files by rewriting changed periods only."""
+    layers, target = Layers(spark, folder), run_folder(spark, "published-fact")
+    gold.write_fact(layers.fact, target)
+    raw = ingest.apply_reloads(layers.raw, layers.tables.trip_reloads)
+    gold.refresh_fact(gold.trip_fact(silver.silver_trips(silver.silver_audit(raw))), target)
+    return spark.read.parquet(target).select(*gold.FACT_COLUMNS)
+
+
+def _with_strays(spark: SparkSession, folder: str) -> DataFrame:
+    """RAW with the trips of hand-loaded files."""
+    tables = Layers(spark, folder).tables
+    return tables.trip_records.unionByName(tables.trip_strays)
+
+
 # Bronze, reloads and landing ----------------------------------------------------------------
 
 def build_bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -414,6 +454,18 @@ def refresh_bronze_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.read_bronze(spark, bronze_target)
 
 
+def bronze_refresh_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of four Bronze refreshes: first build, no change, re-delivered and hand-loaded files, no change."""
+    layers = Layers(spark, folder)
+    raw_target, target, log = run_folder(spark, "raw"), run_folder(spark, "bronze"), run_folder(spark, "refresh-log")
+    layers.raw.write.partitionBy("source_file").parquet(raw_target)
+    for new in (None, None, (layers.tables.trip_reloads, layers.tables.trip_strays), None):
+        for rows in new or ():
+            ingest.write_reloads(spark, rows, raw_target)
+        ingest.refresh_bronze_logged(spark, ingest.read_raw(spark, raw_target), target, log)
+    return spark.read.schema(ingest.REFRESH_LOG).parquet(log)
+
+
 def widen_bronze_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Incremental Bronze after the model gains ``request_source_clean``: rebuilt files
     carry it, rows of untouched files read NULL."""

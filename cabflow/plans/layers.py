@@ -14,14 +14,15 @@ import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from cabflow.plans import bronze, gold, silver
+from cabflow.plans import bronze, gold, silver, taxi
 from cabflow.plans.tables import TaxiTables
 from cabflow.session import run_folder
 from cabflow.sources.sinks import table_exists
 
-_WRITTEN: dict[tuple, str] = {}
-_LOCK = threading.Lock()
+_WRITTEN: dict[tuple, tuple[str, StructType]] = {}
+_LOCK = threading.RLock()
 
 
 def snapshot(spark: SparkSession, path: str) -> tuple:
@@ -37,29 +38,27 @@ def snapshot(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted(out))
 
 
-def written_once(spark: SparkSession, name: str, source_path: str, build) -> DataFrame:
-    """``build()`` written once per snapshot of ``source_path`` and read back."""
+def written_once(spark: SparkSession, name: str, source_path: str, build, write=None) -> DataFrame:
+    """``build()`` written once per snapshot of ``source_path`` (by ``write(df, path)``, if given) and read back."""
     key = (name, source_path, snapshot(spark, source_path))
     with _LOCK:
-        path = _WRITTEN.get(key)
+        path, schema = _WRITTEN.get(key, (None, None))
         if path is not None and not table_exists(spark, f"{path}/_SUCCESS"):
             path = None
         if path is None:
             df = build()
             path = run_folder(spark, name)
-            df.write.mode("error").parquet(path)
-            _WRITTEN[key] = path
-            columns = df.columns
-        else:
-            columns = None
-    out = spark.read.parquet(path)
-    return out.select(*columns) if columns else out
+            (write or (lambda rows, to: rows.write.parquet(to)))(df, path)
+            schema = df.schema
+            _WRITTEN[key] = path, schema
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 @dataclass
 class Layers:
     spark: SparkSession
     folder: str
+    calendar: tuple[str, str] = (taxi.CALENDAR_START, taxi.CALENDAR_END)
     _cache: dict = field(default_factory=dict)
 
     @property
@@ -94,8 +93,15 @@ class Layers:
     def summary(self) -> DataFrame:
         return self._get("summary", lambda: silver.quality_summary(self.audit))
 
+    @property
+    def fact(self) -> DataFrame:
+        """The trip fact, written once partitioned by source period, so that reports read only their months."""
+        return self._get("fact", lambda: written_once(
+            self.spark, "fct_trips", f"{self.folder.rstrip('/')}/trip_records.parquet",
+            lambda: gold.trip_fact(self.silver), gold.write_fact).select(*gold.FACT_COLUMNS))
+
     @property
     def gold(self) -> gold.Gold:
         t = self.tables
         return self._get("gold", lambda: gold.build_gold(
-            self.silver, t.taxi_zones, t.vendor_codes, t.rate_codes, t.payment_codes))
+            self.fact, t.taxi_zones, t.vendor_codes, t.rate_codes, t.payment_codes, self.calendar))

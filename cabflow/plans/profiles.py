@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabflow.functions import whole_units_between
 from cabflow.functions.timeparts import PERIOD_PATTERN, month_index
 from cabflow.operators import checks
-from cabflow.operators.joins import bounded_broadcast, mirror_flag
+from cabflow.operators.joins import mirror_flag
 from cabflow.operators.profiling import exact_quantiles, key_cardinality, null_profile_by
 from cabflow.plans import taxi
 from cabflow.plans.silver import quality_result
@@ -205,7 +205,7 @@ def duplicate_rate_by_file(audit: DataFrame) -> DataFrame:
 def cross_file_duplicates(audit: DataFrame) -> DataFrame:
     """Every copy of trips whose identical raw record appears in more than one file."""
     multi = _file_pairs(audit).where(F.col("files") > 1).select("trip_id").distinct()
-    copies = audit.join(bounded_broadcast(multi), "trip_id", "left_semi")
+    copies = audit.join(multi, "trip_id", "left_semi")
     return copies.select("source_file", "source_row_number", "source_period", "pickup_datetime",
                          "duplicate_rank", quality_result().alias("quality_result"))
 

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabflow.functions.numeric import mean_half_up, pct_half_up
-from cabflow.functions.timeparts import month_index
+from cabflow.functions.numeric import div_half_up, mean_half_up, pct_half_up
+from cabflow.functions.timeparts import month_index, year_month_text
 from cabflow.operators.joins import Role, star_join
 from cabflow.operators.profiling import nearest_rank_quantile, sweep
 from cabflow.plans import taxi
@@ -339,3 +339,30 @@ def star_join_trips(g: Gold) -> DataFrame:
     star = star.withColumnRenamed("dim_rate_code_description", "rate_code_description") \
         .withColumnRenamed("dim_payment_type_description", "payment_type_description")
     return star.select(*STAR_COLUMNS)
+
+
+def months_restated(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Clean trips and revenue per pickup month in two versions of the Silver table, and their change."""
+    both = before.select("pickup_datetime", "total_amount", F.lit(True).alias("old")).unionByName(
+        after.select("pickup_datetime", "total_amount", F.lit(False).alias("old")))
+    revenue = lambda side: F.coalesce(F.sum(F.when(side, F.col("total_amount"))), F.lit(0)).cast("decimal(22,2)")
+    months = both.where("pickup_datetime is not null").groupBy(year_month_text(F.col("pickup_datetime")).alias("year_month")).agg(
+        F.count_if("old").alias("trips_before"), F.count_if(~F.col("old")).alias("trips_after"),
+        revenue(F.col("old")).alias("revenue_before"), revenue(~F.col("old")).alias("revenue_after"))
+    return months.select(
+        "year_month", "trips_before", "trips_after", (F.col("trips_after") - F.col("trips_before")).alias("trips_change"),
+        "revenue_before", "revenue_after",
+        (F.col("revenue_after") - F.col("revenue_before")).cast("decimal(22,2)").alias("revenue_change"))
+
+
+def daily_trip_trend(fact: DataFrame) -> DataFrame:
+    """Trips, revenue and a seven-day average for every day of the loaded periods, days without trips included."""
+    day = F.to_date(F.col("pickup_datetime"))
+    daily = fact.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
+    days = fact.agg(F.min("source_period").alias("first"), F.last_day(F.max("source_period")).alias("last")).where(
+        "first is not null").select(F.explode(F.sequence("first", "last")).alias("trip_date"))
+    trips = F.coalesce("trips", F.lit(0)).cast("long")
+    week = Window.orderBy("trip_date").rowsBetween(-6, 0)  # one row per calendar day
+    return days.join(daily, F.col("trip_date") == F.col("day"), "left").select(
+        "trip_date", trips.alias("trips"), F.coalesce("revenue", F.lit(0)).cast("decimal(22,2)").alias("revenue"),
+    ).withColumn("avg_trips_7d", div_half_up(F.sum("trips").over(week), F.count(F.lit(1)).over(week), 2, 12))

@@ -8,7 +8,7 @@ skew-safe ranking operator so a hot trip key cannot overload one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions import (
@@ -19,6 +19,7 @@ from cabflow.functions import (
     parse_flag,
     period_from_file_name,
     surrogate_key,
+    rounded,
     to_fixed,
     whole_units_between,
 )
@@ -57,7 +58,7 @@ def standardize_trips(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     amounts = []
     for raw_name, silver_name in taxi.AMOUNT_COLUMNS:
-        value = to_fixed(raw_name, 12, 2)
+        value = to_fixed(raw_name, 12, 2, too_large_is_null=raw_name == "total_amount")
         if raw_name in taxi.ZERO_WHEN_MISSING:
             value = fill_default(value, 0).cast("decimal(12,2)")
         amounts.append(value.alias(silver_name))
@@ -74,7 +75,7 @@ def standardize_trips(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "pickup_datetime": F.col("tpep_pickup_datetime").cast("timestamp_ntz"),
         "dropoff_datetime": F.col("tpep_dropoff_datetime").cast("timestamp_ntz"),
         "passenger_count": null_outside("passenger_count", taxi.PASSENGERS_LOW, taxi.PASSENGERS_HIGH),
-        "trip_distance_miles": to_fixed("trip_distance", 10, 2),
+        "trip_distance_miles": to_fixed("trip_distance", 10, 2, too_large_is_null=True),
         "is_store_and_forward": parse_flag("store_and_fwd_flag"),
         "request_source": normalize_text("request_source"),
         "source_file": F.col("source_file"),
@@ -87,14 +88,26 @@ def standardize_trips(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return std.select(*STANDARD_COLUMNS, *keep)
 
 
-def validity_rules(trips: DataFrame | None = None) -> list[tuple[str, Column]]:
+def judge_trips(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Standardized rows with ``rejection_reason``.
+
+    Total and distance are judged as rounded, before they are narrowed to the
+    decimals of their columns: a value too large for its column is an outlier.
+    """
+    total, distance = "__rounded_total", "__rounded_distance"
+    wide = raw.withColumns({total: rounded("total_amount"), distance: rounded("trip_distance")})
+    return (standardize_trips(wide, keep=(*keep, total, distance))
+            .withColumn("rejection_reason", first_true_rule(validity_rules(F.col(total), F.col(distance))))
+            .drop(total, distance))
+
+
+def validity_rules(total: Column, distance: Column) -> list[tuple[str, Column]]:
     """The six validity rules on standardized columns, in the order they are tried.
 
     Limits are inclusive (exactly 24 h, 0.00, 1000.00 and 500.00 pass) and a
     NULL operand never triggers a rule.
     """
     pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
-    total, distance = F.col("total_amount"), F.col("trip_distance_miles")
     return [
         (taxi.RULE_PICKUP_OUT_OF_PERIOD, month_index(pickup) != month_index(F.col("source_period"))),
         (taxi.RULE_NON_POSITIVE_DURATION, dropoff <= pickup),
@@ -131,11 +144,9 @@ def silver_audit(raw: DataFrame, valid_first: bool = False) -> DataFrame:
     partitions.  (Ranking valid copies first needs the verdict up front.)
     """
     if valid_first:
-        judged = standardize_trips(raw).withColumn("rejection_reason", first_true_rule(validity_rules()))
-        return rank_duplicates(judged, valid_first=True).select(*AUDIT_COLUMNS)
+        return rank_duplicates(judge_trips(raw), valid_first=True).select(*AUDIT_COLUMNS)
     ranked = rank_duplicates(raw.withColumn("trip_id", trip_key()))
-    std = standardize_trips(ranked, keep=("duplicate_rank",))
-    return std.withColumn("rejection_reason", first_true_rule(validity_rules())).select(*AUDIT_COLUMNS)
+    return judge_trips(ranked, keep=("duplicate_rank",)).select(*AUDIT_COLUMNS)
 
 
 def silver_trips(audit: DataFrame) -> DataFrame:
@@ -144,6 +155,16 @@ def silver_trips(audit: DataFrame) -> DataFrame:
     return audit.where(keep).select(*SILVER_COLUMNS)
 
 
+def best_valid_trips(audit: DataFrame) -> DataFrame:
+    """Clean trips where a valid copy outranks its rejected copies: the best-ranked valid copy of each trip.
+
+    Spark keeps only the first row of each trip before the shuffle as well,
+    so copies of a hot trip don't meet in one task.
+    """
+    first = F.row_number().over(Window.partitionBy("trip_id").orderBy("duplicate_rank"))
+    return audit.where("rejection_reason is null").withColumn("__n", first).where("__n = 1").select(*SILVER_COLUMNS)
+
+
 def quality_result() -> Column:
     """The rejection reason, else ``DUPLICADO_EXACTO`` for lower-ranked copies, else ``VALIDO``."""
     return (
@@ -168,3 +189,10 @@ def quarantine(audit: DataFrame) -> DataFrame:
         "source_file", "source_row_number", "trip_id", "source_period",
         quality_result().alias("quality_result"),
     )
+
+
+def quarantine_summary(audit: DataFrame) -> DataFrame:
+    """Quarantined rows and their summed totals per source period and reason."""
+    out = F.col("rejection_reason").isNotNull() | (F.col("duplicate_rank") > 1)
+    return audit.where(out).groupBy("source_period", quality_result().alias("quality_result")).agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum("total_amount").cast("decimal(22,2)").alias("total_amount"))

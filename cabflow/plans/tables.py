@@ -19,10 +19,13 @@ LOOKUP_SCHEMAS = {
 }
 
 
+TRIP_TABLES = ("trip_records", "trip_reloads", "trip_strays")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<folder>/<name>.parquet`` read with its declared schema."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
-    if name in ("trip_records", "trip_reloads"):
+    if name in TRIP_TABLES:
         return spark.read.schema(taxi.RAW_SCHEMA).parquet(path)
     return spark.read.schema(LOOKUP_SCHEMAS[name]).parquet(path)
 
@@ -35,6 +38,6 @@ class TaxiTables:
     folder: str
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in ("trip_records", "trip_reloads") or name in LOOKUP_SCHEMAS:
+        if name in TRIP_TABLES or name in LOOKUP_SCHEMAS:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)

@@ -1,18 +1,10 @@
-"""Writing layer tables: full rebuilds and idempotent per-partition replacement."""
+"""Writing layer tables: idempotent per-partition replacement."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def materialize(df: DataFrame, target: str, partition_by: str | None = None) -> None:
-    """Rebuild a table in full at ``target``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(target)
-
-
 def replace_partitions(df: DataFrame, target: str, key: str) -> None:
     """Replace, at ``target``, exactly the ``key`` partitions present in ``df``.
 
@@ -29,9 +21,14 @@ def replace_partitions(df: DataFrame, target: str, key: str) -> None:
     )
 
 
-def append_new_columns(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Rows of both, with columns new in ``incoming`` read as NULL for ``existing`` rows."""
-    return existing.unionByName(incoming, allowMissingColumns=True)
+def clear_partition(df: DataFrame, target: str, key: str, value) -> None:
+    """Leave the ``key`` partition of ``value`` without rows.
+
+    A dynamic overwrite replaces only partitions that have new rows, so one
+    that lost all of them is overwritten by an empty file of its own.
+    """
+    name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+    df.drop(key).limit(0).coalesce(1).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{key}={name}")
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

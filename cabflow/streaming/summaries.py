@@ -17,12 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabflow.functions import date_key
-from cabflow.operators.joins import bounded_broadcast
 from cabflow.plans import taxi
 from cabflow.plans.gold import date_dimension, payment_type_dimension
 from cabflow.plans.profiles import load_summary
-from cabflow.operators.classify import first_true_rule
-from cabflow.plans.silver import standardize_trips, validity_rules
+from cabflow.plans.silver import judge_trips
 from cabflow.sources.sinks import table_exists
 
 
@@ -137,7 +135,7 @@ class AuditState:
                       "revenue_rows bigint")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        judged = standardize_trips(batch).withColumn("rejection_reason", first_true_rule(validity_rules()))
+        judged = judge_trips(batch)
         rows = judged.select(
             "trip_id", _rank_order().alias(_ORDER), "source_period", "rejection_reason",
             date_key(F.col("pickup_datetime")).alias("pickup_date_key"), "payment_type_id", "total_amount")
@@ -215,8 +213,8 @@ class AuditState:
         b = self.last_batch()
         counters = (self.spark.createDataFrame([], self.REVENUE_SCHEMA) if b is None
                     else self.spark.read.parquet(self._slot("revenue", b)))
-        dates = bounded_broadcast(date_dimension(self.spark).select("date_key", "year_month"))
-        pay = bounded_broadcast(payment_type_dimension(payments).select("payment_type_id", "payment_type_description"))
+        dates = date_dimension(self.spark).select("date_key", "year_month")
+        pay = payment_type_dimension(payments).select("payment_type_id", "payment_type_description")
         joined = counters.join(dates, F.col("pickup_date_key") == F.col("date_key")).join(pay, "payment_type_id")
         return joined.groupBy("year_month", "payment_type_description").agg(
             F.sum("trips").cast("long").alias("trips"),
