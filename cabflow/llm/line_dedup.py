@@ -222,8 +222,9 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY, min_cha
     members = groups.withColumnRenamed("node", "line").join(first, "line")
     leads = members.groupBy("component").agg(F.min("first").alias("lead"))
     linked = members.join(leads, "component").select("line", "lead")
-    kept = (first.join(linked, "line", "left").where("copies > 1 or lead is not null")
-            .select("line", F.coalesce("lead", "first").alias("lead")))
+    # Written, so that Spark can split the join below where one line occurs very often.
+    kept = written(first.join(linked, "line", "left").where("copies > 1 or lead is not null")
+                   .select("line", F.coalesce("lead", "first").alias("lead")), "kept-lines")
     return (sketches.select("line", *_PLACE).join(kept, "line").where(~place.eqNullSafe(F.col("lead")))
             .select(*_PLACE, F.col("lead.doc_id").alias("kept_doc_id")))
 

@@ -99,8 +99,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
     members = groups.select(F.col("node").alias("fingerprint"), "component").join(classes, "fingerprint")
     smallest = members.groupBy("component").agg(F.min("first_id").alias("group_id"))
     linked = members.join(smallest, "component").select("fingerprint", "group_id")
-    named = (classes.join(linked, "fingerprint", "left")
-             .select("fingerprint", F.coalesce("group_id", "first_id").alias("component_id")))
+    # Written, so that Spark can split the join below where one fingerprint has very many documents.
+    named = written(classes.join(linked, "fingerprint", "left")
+                    .select("fingerprint", F.coalesce("group_id", "first_id").alias("component_id")), "groups")
     return prints.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 

@@ -134,8 +134,9 @@ def with_revisits(pages: DataFrame) -> DataFrame:
     plain = pages.select(F.col("page_id").cast("long").alias("page_id"), "url",
                          F.coalesce(F.col("html"), F.lit("")).cast("binary").alias("payload"))
     keyed = plain.withColumn("digest", F.concat(F.sha2("payload", 256), F.octet_length("payload").cast("string")))
-    shared = (keyed.groupBy("digest").agg(F.max("page_id").alias("holder"), F.count(F.lit(1)).alias("copies"))
-              .where("copies > 1").drop("copies"))
+    # Written, so that Spark can split the join below where very many pages share a payload.
+    shared = written(keyed.groupBy("digest").agg(F.max("page_id").alias("holder"), F.count(F.lit(1)).alias("copies"))
+                     .where("copies > 1").drop("copies"), "shared-payloads")
     return (keyed.join(shared, "digest", "left")
             .select("page_id", "url", "payload",
                     F.when(~F.col("holder").eqNullSafe(F.col("page_id")), F.col("holder")).alias("refers_to")))
