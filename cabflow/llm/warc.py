@@ -26,6 +26,7 @@ from cabflow.llm.storage import open_output, open_random_access, written
 from cabflow.session import run_folder
 
 FRAME_BYTES = 1 << 20
+FRAMES_PER_TASK = 32
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -211,7 +212,10 @@ def read_bundles(index: DataFrame) -> DataFrame:
             if reader:
                 reader.close()
 
-    frames = index.select("bundle", "frame").distinct().repartition("bundle", "frame").sortWithinPartitions("bundle", "frame")
+    frames = index.select("bundle", "frame").distinct()
+    # A row here stands for a megabyte or more, which Spark can't know when it sizes partitions.
+    tasks = -(-frames.count() // FRAMES_PER_TASK) or 1
+    frames = frames.repartition(tasks, "bundle", "frame").sortWithinPartitions("bundle", "frame")
     return frames.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, "
                                    "refers_to long, payload binary")
 
