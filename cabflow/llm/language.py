@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabflow.llm.storage import hashed_share
+
 BUCKETS = 1 << 14
 DIMENSIONS = 16
 # Bounds of the training sample: documents, and characters taken from the middle of each.
@@ -62,7 +64,9 @@ def fit_language(labelled: DataFrame, epochs: int = 6, rate: float = 2.0) -> Lan
     probability from which predictions reach ``PRECISION``.
     """
     from_char = F.greatest(F.floor((F.char_length("text") - SAMPLE_CHARACTERS) / 2), F.lit(0)).cast("int") + 1
-    rows = (labelled.where("lang is not null and text is not null").withColumn("at", F.xxhash64("doc_id"))
+    usable = labelled.where("lang is not null and text is not null")
+    rows = (usable.where(hashed_share(F.col("doc_id"), SAMPLE_DOCUMENTS, usable.count()))
+            .withColumn("at", F.xxhash64("doc_id"))
             .select("at", "lang", F.substring(F.col("text"), from_char, F.lit(SAMPLE_CHARACTERS)).alias("text"))
             .orderBy("at", "text").limit(SAMPLE_DOCUMENTS).collect())
     rows = [r for r in rows if _LETTER.search(r.text)]

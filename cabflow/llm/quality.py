@@ -16,6 +16,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabflow.llm.storage import hashed_share
+
 # Texts are compressed in blocks, so that the dictionary counts throughout a long text.
 BLOCK = 1024
 DICTIONARY_BYTES = 110 << 10
@@ -81,9 +83,11 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
     curve.  Without any sample the score is 0.5 throughout.
     """
     rows = labelled.where("label is not null and text is not null and doc_id is not null")
+    counts = {int(r["label"]): r["count"] for r in rows.groupBy("label").count().collect()}
     ids = None
     for label in (0, 1):
-        some = (rows.where(F.col("label") == label).select("doc_id", F.xxhash64("doc_id").alias("at"))
+        near = hashed_share(F.col("doc_id"), SAMPLE_DOCUMENTS, counts.get(label, 0))
+        some = (rows.where((F.col("label") == label) & near).select("doc_id", F.xxhash64("doc_id").alias("at"))
                 .orderBy("at").limit(SAMPLE_DOCUMENTS))
         ids = some if ids is None else ids.unionByName(some)
     step = F.greatest(F.octet_length("text") / SAMPLE_BLOCKS, F.lit(BLOCK))
@@ -100,7 +104,7 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
     if not held:
         return QualityModel(bad, good, 0.0, 0.0)
     x, y = np.array(held, float).T
-    share = rows.agg(F.avg(F.col("label").cast("double"))).first()[0]
+    share = counts.get(1, 0) / max(1, counts.get(0, 0) + counts.get(1, 0))
     slope, bias = _logistic(x, y)
     if 0 < share < 1 and 0 < y.mean() < 1:  # the sample holds the labels in equal parts, the corpus doesn't
         bias += np.log(share / (1 - share)) - np.log(y.mean() / (1 - y.mean()))

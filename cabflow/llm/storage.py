@@ -6,7 +6,8 @@ import posixpath
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cabflow.session import run_folder
 
@@ -35,3 +36,13 @@ def open_random_access(path: str) -> pa.NativeFile:
     if isinstance(system, fs.LocalFileSystem):
         return pa.memory_map(place)
     return system.open_input_file(place)
+
+
+def hashed_share(key: Column, wanted: int, rows: int) -> Column:
+    """Whether ``key``'s hash lies among the smallest, for a sample of about 1.2 x ``wanted`` of ``rows``.
+
+    Applied before sorting and limiting, so that what tasks send for a sample
+    doesn't grow with their number.
+    """
+    share = min(1.0, (1.2 * wanted + 100) / max(1, rows))
+    return F.xxhash64(key) <= F.lit(min((1 << 63) - 1, int(share * 2.0**64) - (1 << 63)))
