@@ -23,6 +23,7 @@ SIMILARITY = 0.8
 MIN_CHARS = 24
 # Two lines at similarity s share a band with probability 1 - (1 - s^4)^8: 0.985 at 0.8, over 0.999 at 0.9.
 BANDS, ROWS = 8, 4
+NEIGHBOURS = 8
 SIEVE_BITS = 26
 
 _PLACE = ["doc_id", "text_hash", "line_no"]
@@ -104,40 +105,43 @@ def sketch_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         scan, "doc_id long, text_hash long, line_no int, line long, bands array<long>")
 
 
-def candidate_pairs(lines: DataFrame) -> DataFrame:
+def candidate_pairs(lines: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     """Pairs (``a``, ``b``) of different lines that share a band of ``lines`` (line, bands).
 
     Band entries are sorted over the whole cluster, and each is paired with
-    the entry before it and the first one of its band, so a band of n lines
-    gives at most 2n pairs and may spread over any number of tasks.  Each
-    task also reports the first line of its first and last band; those
-    that continue from task to task are joined through their smallest line.
+    the ``neighbours`` entries before it and the first one of its band.  So
+    smaller bands give all their pairs, while a band of n lines gives at most
+    (neighbours + 1) * n and may spread over any number of tasks.  Each task
+    also reports the first line of its first and last band; those that
+    continue from task to task are joined through their smallest line.
     """
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("band", pa.int64())])
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        band = line = lead = None
+        bands = lines = leads = np.empty(0, np.int64)  # the last entries, from batch to batch
         for batch in batches:
             if not batch.num_rows:
                 continue
-            bands, lines = batch["band"].to_numpy(), batch["line"].to_numpy()
-            opening = band is None
-            if opening:
-                band, line, lead = bands[0], lines[0], lines[0]
-            new = np.append(bands[0] != band, bands[1:] != bands[:-1])
-            at = np.maximum.accumulate(np.where(new, np.arange(len(bands)), -1))
-            leads = np.where(at < 0, lead, lines[at])
-            before = np.append(line, lines[:-1])
-            inside = ~new
-            a = np.concatenate([lines[inside], lines[inside]])
-            b = np.concatenate([leads[inside], before[inside]])
+            old, last_leads = len(bands), leads
+            bands, lines = np.append(bands, batch["band"].to_numpy()), np.append(lines, batch["line"].to_numpy())
+            new = np.append(True, bands[1:] != bands[:-1])
+            leads = lines[np.maximum.accumulate(np.where(new, np.arange(len(bands)), 0))]
+            if old:
+                leads[bands == bands[0]] = last_leads[0]
+            else:
+                yield pa.RecordBatch.from_arrays([[int(lines[0])], [None], [int(bands[0])]], schema=schema)
+            a, b = [lines[old:]], [leads[old:]]
+            for back in range(1, min(neighbours, len(bands) - 1) + 1):
+                at = np.arange(max(old, back), len(bands))
+                at = at[bands[at] == bands[at - back]]
+                a.append(lines[at])
+                b.append(lines[at - back])
+            a, b = np.concatenate(a), np.concatenate(b)
             yield pa.RecordBatch.from_arrays([a[a != b], b[a != b], pa.nulls(int((a != b).sum()), pa.int64())],
                                              schema=schema)
-            if opening:
-                yield pa.RecordBatch.from_arrays([[int(lines[0])], [None], [int(bands[0])]], schema=schema)
-            band, line, lead = bands[-1], lines[-1], leads[-1]
-        if band is not None:
-            yield pa.RecordBatch.from_arrays([[int(lead)], [None], [int(band)]], schema=schema)
+            bands, lines, leads = bands[-neighbours:], lines[-neighbours:], leads[-neighbours:]
+        if len(bands):
+            yield pa.RecordBatch.from_arrays([[int(leads[-1])], [None], [int(bands[-1])]], schema=schema)
 
     entries = lines.select("line", F.explode("bands").alias("band"))
     found = written(entries.repartitionByRange("band", "line").sortWithinPartitions("band", "line")
