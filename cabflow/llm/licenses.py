@@ -3,8 +3,8 @@
 Built-in functions only.  A line matches a template if it contains at least
 ``CONTAINMENT`` of the template's distinct words.  Words are ordered by how
 many documents of the corpus hold them, rarest first.  A matching line must hold
-one of a template's first few words (prefix filter), have enough words
-(length filter), and from the first common word on have enough words left on
+one of a template's first few words (prefix filter), have enough template words
+(length filter), and from the first common word on have enough of them left on
 both sides (position filter); what remains is compared exactly.
 """
 
@@ -62,23 +62,27 @@ def phrase_places(words: Column, phrase: str) -> Column:
     ).otherwise(F.array().cast("array<int>"))
 
 
-def template_prefixes(documents: DataFrame, templates: dict[str, str], containment: float) -> DataFrame:
-    """The rarest words of each template that a matching line can't all lack, with their position.
-
-    Columns: ``template``, ``label_words`` (rarest first), ``needed`` (words
-    that a line must share), ``word`` and ``position``.
-    """
+def words_by_rarity(documents: DataFrame, templates: dict[str, str]) -> list[str]:
+    """All words of ``templates``, those in the fewest ``documents`` first."""
     vocabulary = sorted({w for t in templates.values() for w in _template_words(t)})
     held = F.array_intersect(words_of(F.col("text")), F.array(*map(F.lit, vocabulary)))
     counted = documents.select(F.explode(held).alias("word")).groupBy("word").count().collect()
     documents_with = {r["word"]: r["count"] for r in counted}
+    return sorted(vocabulary, key=lambda w: (documents_with.get(w, 0), w))
+
+
+def template_prefixes(templates: dict[str, str], order: list[str], containment: float) -> list[tuple]:
+    """The first words of each template in ``order`` that a matching line can't all lack.
+
+    Rows of (template, its words in order, number of them that a line must
+    share, word, position of the word).
+    """
     rows = []
     for label, text in templates.items():
-        words = sorted(_template_words(text), key=lambda w: (documents_with.get(w, 0), w))
+        words = sorted(_template_words(text), key=order.index)
         needed = math.ceil(containment * len(words) - 1e-9)
         rows += [(label, words, needed, w, i) for i, w in enumerate(words[:len(words) - needed + 1])]
-    return documents.sparkSession.createDataFrame(
-        rows, "template string, label_words array<string>, needed int, word string, position int")
+    return rows
 
 
 def matching_lines(documents: DataFrame, templates: dict[str, str] = TEMPLATES,
@@ -88,18 +92,25 @@ def matching_lines(documents: DataFrame, templates: dict[str, str] = TEMPLATES,
     Columns: ``doc_id``, ``text_hash``, ``line_no`` (from 0), ``template``
     and ``score``, the share of the template's distinct words in the line.
     """
-    prefixes = template_prefixes(documents, templates, containment)
-    rare = F.array(*[F.lit(r["word"]) for r in prefixes.select("word").distinct().collect()])
-    lines = (documents.where(F.arrays_overlap(words_of(F.col("text")), rare))
+    order = words_by_rarity(documents, templates)
+    rows = template_prefixes(templates, order, containment)
+    prefixes = documents.sparkSession.createDataFrame(
+        rows, "template string, label_words array<string>, needed int, word string, position int")
+    first_words = F.array(*[F.lit(w) for w in sorted({r[3] for r in rows})])
+    fewest = min((r[2] for r in rows), default=0)
+    # A line's template words, rarest first; its other words can't match.
+    held = F.array_intersect(F.array(*map(F.lit, order)), words_of(F.col("line")))
+    lines = (documents.where(F.arrays_overlap(words_of(F.col("text")), first_words))
              .select("doc_id", F.xxhash64("text").alias("text_hash"),
                      F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-             .select("doc_id", "text_hash", "line_no", F.array_distinct(words_of(F.col("line"))).alias("line_words")))
-    common = F.array_intersect("line_words", "label_words")
+             .select("doc_id", "text_hash", "line_no", held.alias("held")).where(F.size("held") >= fewest))
     size = F.size("label_words")
-    return (lines.withColumn("word", F.explode(F.array_intersect("line_words", rare)))
+    # Words from the shared one on, in the line and in the template.
+    left = F.least(F.size("held") - F.col("at"), size - F.col("position"))
+    return (lines.select("*", F.posexplode("held").alias("at", "word"))
             .join(F.broadcast(prefixes), "word")  # bounded by the templates' words
-            .where((F.size("line_words") >= F.col("needed")) & (size - F.col("position") >= F.col("needed")))
-            .withColumn("common", F.size(common)).where("common >= needed")
+            .where((F.size("held") >= F.col("needed")) & (left >= F.col("needed")))
+            .withColumn("common", F.size(F.array_intersect("held", "label_words"))).where("common >= needed")
             .select("doc_id", "text_hash", "line_no", "template", (F.col("common") / size).alias("score")).distinct())
 
 
