@@ -3,6 +3,8 @@ values: the stated columns are compared with DuckDB, approximations by rank erro
 
 from __future__ import annotations
 
+import os
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -141,3 +143,22 @@ def test_layered_refresh_rerun_publishes_equal_tables(spark, small_dir):
     fact = spark.read.parquet(dict((r.table_name, r.path) for r in
                                    published_tables(spark, warehouse).collect())["fct_trips"])
     assert fact.count() == dict(first.published)["fct_trips"]
+    # A row without a load time fails the RAW checks: nothing is built, and the tables before stay.
+    broken = layers.raw.limit(20).withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    failed = run_layered_refresh(spark, broken, lookups, warehouse)
+    assert failed.published == [] and failed.gate.where("not passed").count() > 0
+    assert os.listdir(f"{warehouse}/runs/{failed.run_id}") == ["raw"]
+    assert {r.table_name: r.run_id for r in published_tables(spark, warehouse).collect()} == current
+
+
+def test_reconciliation_finds_rows_lost_from_a_written_table(spark, small_dir, tmp_path):
+    from cabflow.plans.layers import Layers
+    from cabflow.plans.quality import layer_checks
+
+    layers = Layers(spark, small_dir)
+    jobs.build_bronze(spark, small_dir).write.parquet(f"{tmp_path}/whole")
+    whole = spark.read.parquet(f"{tmp_path}/whole")
+    whole.where("_source_row_number > 3").write.parquet(f"{tmp_path}/short")
+    for name, passed in (("whole", True), ("short", False)):
+        checks = layer_checks("bronze", raw=layers.raw, bronze=spark.read.parquet(f"{tmp_path}/{name}"))
+        assert checks.where("check_name = 'bronze_matches_raw'").first().passed == passed
