@@ -3,10 +3,15 @@
 Of every group of near-equal lines in the whole corpus the first occurrence
 stays and all others go.  Lines of under ``min_chars`` characters (blank
 lines, "Yes.", list marks) repeat by chance and are left alone.
+
+Lines that share a MinHash band are compared.  Neighbours in a band come first
+and join most similar lines to groups.  Of bands that hold more lines than that
+covers and more than one group, an exact prefix-filter join finds what is left.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +30,7 @@ MIN_CHARS = 24
 BANDS, ROWS = 8, 4
 NEIGHBOURS = 8
 SIEVE_BITS = 26
+COUNT_BITS = 18
 
 _PLACE = ["doc_id", "text_hash", "line_no"]
 
@@ -36,14 +42,8 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """A row of ``BANDS`` 64-bit keys for each line of at least ``SHINGLE`` characters.
-
-    One-permutation MinHash: every shingle is hashed once and falls into one
-    of the signature's slots, which keeps its smallest value; an empty slot
-    borrows from the next filled one.
-    """
-    slots = BANDS * ROWS
+def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles, line after line, and each line's number of them (``SHINGLE`` characters at least)."""
     sizes = np.array([len(x) for x in lines])
     chars = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     h, width = chars, 1
@@ -53,7 +53,18 @@ def band_keys(lines: list[str]) -> np.ndarray:
     starts = np.cumsum(sizes) - sizes
     shingles = sizes - SHINGLE + 1
     within = np.repeat(starts - (np.cumsum(shingles) - shingles), shingles) + np.arange(shingles.sum())
-    h = h[within]
+    return h[within], shingles
+
+
+def band_keys(lines: list[str]) -> np.ndarray:
+    """A row of ``BANDS`` 64-bit keys for each line of at least ``SHINGLE`` characters.
+
+    One-permutation MinHash: every shingle is hashed once and falls into one
+    of the signature's slots, which keeps its smallest value; an empty slot
+    borrows from the next filled one.
+    """
+    slots = BANDS * ROWS
+    h, shingles = shingle_hashes(lines)
     slot = np.repeat(np.arange(len(lines)) * slots, shingles) + (h >> np.uint64(59)).astype(np.int64) % slots
     empty = np.uint64(0xFFFFFFFFFFFFFFFF)
     signature = np.full(len(lines) * slots, empty)
@@ -105,52 +116,122 @@ def sketch_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
         scan, "doc_id long, text_hash long, line_no int, line long, bands array<long>")
 
 
-def candidate_pairs(lines: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Pairs (``a``, ``b``) of different lines that share a band of ``lines`` (line, bands).
+def candidate_pairs(lines: DataFrame, neighbours: int = NEIGHBOURS) -> tuple[DataFrame, DataFrame]:
+    """Pairs (``a``, ``b``) of different lines that share a band of ``lines`` (line, bands), and the open bands.
 
     Band entries are sorted over the whole cluster, and each is paired with
-    the ``neighbours`` entries before it and the first one of its band.  So
-    smaller bands give all their pairs, while a band of n lines gives at most
-    (neighbours + 1) * n and may spread over any number of tasks.  Each task
-    also reports the first line of its first and last band; those that
-    continue from task to task are joined through their smallest line.
+    the ``neighbours`` entries before it.  That gives all pairs of smaller
+    bands.  Larger ones, and those at the ends of a task, which may go on in
+    the next, are open: all their entries (``line``, ``band``) are returned
+    too, and are paired with the band's smallest line.
     """
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("band", pa.int64())])
 
+    def opened(lines: np.ndarray, bands: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([lines, pa.nulls(len(lines), pa.int64()), bands], schema=schema)
+
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bands = lines = leads = np.empty(0, np.int64)  # the last entries, from batch to batch
+        bands = lines = np.empty(0, np.int64)  # the last entries, from batch to batch
+        first = None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            old, last_leads = len(bands), leads
+            old = len(bands)
             bands, lines = np.append(bands, batch["band"].to_numpy()), np.append(lines, batch["line"].to_numpy())
-            new = np.append(True, bands[1:] != bands[:-1])
-            leads = lines[np.maximum.accumulate(np.where(new, np.arange(len(bands)), 0))]
-            if old:
-                leads[bands == bands[0]] = last_leads[0]
-            else:
-                yield pa.RecordBatch.from_arrays([[int(lines[0])], [None], [int(bands[0])]], schema=schema)
-            a, b = [lines[old:]], [leads[old:]]
+            first = bands[0] if first is None else first
+            a, b = [lines[:0]], [lines[:0]]
             for back in range(1, min(neighbours, len(bands) - 1) + 1):
                 at = np.arange(max(old, back), len(bands))
                 at = at[bands[at] == bands[at - back]]
                 a.append(lines[at])
                 b.append(lines[at - back])
             a, b = np.concatenate(a), np.concatenate(b)
-            yield pa.RecordBatch.from_arrays([a[a != b], b[a != b], pa.nulls(int((a != b).sum()), pa.int64())],
-                                             schema=schema)
-            bands, lines, leads = bands[-neighbours:], lines[-neighbours:], leads[-neighbours:]
+            yield pa.RecordBatch.from_arrays([a, b, pa.nulls(len(a), pa.int64())], schema=schema)
+            # An entry and the one neighbours + 1 further on were not paired: their band is open.
+            apart = np.flatnonzero(bands[neighbours + 1:] == bands[:-neighbours - 1])
+            steps = np.zeros(len(bands) + 1, np.int64)
+            steps[apart] += 1
+            steps[apart + neighbours + 2] -= 1
+            large = (np.cumsum(steps)[:-1] > 0) | (bands == first)
+            yield opened(lines[large], bands[large])
+            bands, lines = bands[-neighbours - 1:], lines[-neighbours - 1:]
         if len(bands):
-            yield pa.RecordBatch.from_arrays([[int(leads[-1])], [None], [int(bands[-1])]], schema=schema)
+            yield opened(lines[bands == bands[-1]], bands[bands == bands[-1]])
 
     entries = lines.select("line", F.explode("bands").alias("band"))
     found = written(entries.repartitionByRange("band", "line").sortWithinPartitions("band", "line")
                     .mapInArrow(pair, "a long, b long, band long"), "line-pairs")
-    edges = found.where("band is not null").select("a", "band")
-    lowest = edges.groupBy("band").agg(F.min("a").alias("b"))
+    still_open = found.where("band is not null").select(F.col("a").alias("line"), "band").distinct()
+    lowest = still_open.groupBy("band").agg(F.min("line").alias("b"))
     pairs = found.where("band is null").select("a", "b").unionByName(
-        edges.join(lowest, "band").where("a != b").select("a", "b"))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        still_open.join(lowest, "band").where("line != b").select(F.col("line").alias("a"), "b"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), still_open
+
+
+def ungrouped_lines(still_open: DataFrame, groups: DataFrame) -> DataFrame:
+    """``line`` and ``component`` of the entries of ``still_open`` bands that hold more than one of ``groups``."""
+    named = (still_open.join(groups.withColumnRenamed("node", "line"), "line", "left")
+             .select("band", "line", F.coalesce("component", "line").alias("component")))
+    mixed = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return named.join(mixed, "band", "left_semi").select("line", "component").distinct()
+
+
+def pairs_between_groups(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Pairs (``a``, ``b``) of ``lines`` (line, component, content) of two components that may reach ``similarity``.
+
+    None that reaches it is missing.  Shingles are ordered by how often they
+    occur, rarest first.  Similar lines share one of their first few (prefix
+    filter), have enough shingles left from there on (position filter), and
+    differ in few bits of a 256-bit parity signature, as each shingle that
+    only one of them has flips one bit.
+    """
+    bucket_of = lambda h: (h >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1024):
+                h, _ = shingle_hashes(batch["content"].slice(start, 1024).to_pylist())
+                total += np.bincount(bucket_of(h), minlength=len(total))
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([held, total[held]], ["bucket", "times"])
+
+    # Bounded by the number of buckets; shingles that share one only make the order less sharp.
+    counted = (lines.select("content").mapInArrow(count, "bucket long, times long")
+               .groupBy("bucket").agg(F.sum("times").alias("times")).toArrow())
+    times = np.zeros(1 << COUNT_BITS, np.int64)
+    times[counted["bucket"].to_numpy()] = counted["times"].to_numpy()
+    shared = lines.sparkSession.sparkContext.broadcast(times)
+    kept = ["line", "component", "size", "s0", "s1", "s2", "s3"]
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, signatures, tokens = [], [], []
+            for content in batch["content"]:
+                h = np.unique(shingle_hashes([content.as_py()])[0])
+                first = len(h) - math.ceil(similarity * len(h) - 1e-9) + 1
+                tokens.append(h[np.lexsort((h, shared.value[bucket_of(h)]))[:first]].view(np.int64))
+                odd = np.bincount((h & np.uint64(255)).astype(np.int64), minlength=256) & 1
+                signatures.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                sizes.append(len(h))
+            if sizes:
+                yield pa.RecordBatch.from_arrays(
+                    [batch["line"], batch["component"], pa.array(sizes, pa.int64()),
+                     *map(pa.array, np.array(signatures).T.copy()), pa.array(tokens, pa.list_(pa.int64()))],
+                    [*kept, "tokens"])
+
+    schema = "line long, component long, size long, s0 long, s1 long, s2 long, s3 long, tokens array<long>"
+    entries = written(lines.select("line", "component", "content").mapInArrow(prefixes, schema)
+                      .select(*kept, F.posexplode("tokens").alias("at", "token")), "line-prefixes")
+    x, y = entries.alias("x"), entries.alias("y")
+    both = F.col("x.size") + F.col("y.size")
+    left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
+    flipped = sum((F.bit_count(F.col(f"x.s{i}").bitwiseXOR(F.col(f"y.s{i}"))) for i in range(4)), F.lit(0))
+    return (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.line") < F.col("y.line"))
+                   & (F.col("x.component") != F.col("y.component"))
+                   & (left >= both * (similarity / (1 + similarity)) - 1e-6)
+                   & (flipped <= both * ((1 - similarity) / (1 + similarity)) + 1e-6))
+            .select(F.col("x.line").alias("a"), F.col("y.line").alias("b")).distinct())
 
 
 def texts_of(documents: DataFrame, wanted: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -194,11 +275,8 @@ def jaccard(a: str, b: str) -> float:
     return len(x & y) / len(x | y)
 
 
-def similar_lines(documents: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY,
-                  min_chars: int = MIN_CHARS) -> DataFrame:
-    """Those of ``pairs`` whose exact similarity reaches ``similarity``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    texts = written(texts_of(documents, wanted, min_chars), "line-texts")
+def similar_lines(texts: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Those of ``pairs`` whose exact similarity reaches ``similarity``; ``texts`` has ``line`` and ``content``."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,8 +297,16 @@ def repeated_lines(documents: DataFrame, similarity: float = SIMILARITY, min_cha
     """
     sketches = written(sketch_lines(documents, min_chars), "line-sketches")
     distinct = sketches.select("line", "bands").dropDuplicates(["line"])
-    pairs = written(candidate_pairs(distinct), "line-candidates")
-    groups = connected_components(similar_lines(documents, pairs, similarity, min_chars))
+    pairs, still_open = candidate_pairs(distinct)
+    pairs = written(pairs, "line-candidates")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+    texts = written(texts_of(documents, wanted, min_chars), "line-texts")
+    groups = connected_components(similar_lines(texts, pairs, similarity))
+    rest = written(texts.join(ungrouped_lines(still_open, groups), "line"), "ungrouped-lines")
+    more = written(similar_lines(rest, pairs_between_groups(rest, similarity), similarity), "more-links")
+    if not more.isEmpty():
+        groups = connected_components(more.unionByName(
+            groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     place = F.struct(*_PLACE)
     first = sketches.groupBy("line").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
     members = groups.withColumnRenamed("node", "line").join(first, "line")

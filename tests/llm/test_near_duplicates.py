@@ -6,7 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from cabflow.llm.components import connected_components
-from cabflow.llm.line_dedup import drop_repeated_lines, jaccard
+from cabflow.llm.line_dedup import SHINGLE, band_keys, drop_repeated_lines, jaccard
 from cabflow.llm.simhash import drop_near_duplicates, near_duplicates, near_fingerprints, simhash
 
 
@@ -90,6 +90,26 @@ def test_repeated_lines_go(spark):
     assert texts[200] == texts[202] == "" and texts[201] is None
 
 
+def test_similar_lines_far_apart_in_a_large_band(spark):
+    random.seed(5)
+    word = lambda: "".join(random.choices("abcdefghijklmnop", k=random.randint(2, 7)))
+    notice = [word() for _ in range(45)]
+    lines = []
+    for _ in range(500):
+        copy = list(notice)
+        for i in random.sample(range(45), 2):
+            copy[i] = word()
+        lines.append(" ".join(copy))
+    shingles = [{x[i:i + SHINGLE] for i in range(len(x) - SHINGLE + 1)} for x in lines]
+    bands = [set(k) for k in band_keys(lines).tolist()]
+    similar = [(a, b) for b in range(500) for a in range(b)
+               if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b])]
+    count = lambda links: len(set(groups_of(range(500), links).values()))
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    left = drop_repeated_lines(rows).where("text != ''").count()
+    assert count(similar) <= left <= count([(a, b) for a, b in similar if bands[a] & bands[b]])
+
+
 def test_lines_of_odd_documents(odd_documents, no_documents):
     assert drop_repeated_lines(odd_documents).count() == odd_documents.count()
     assert drop_repeated_lines(no_documents).count() == 0
