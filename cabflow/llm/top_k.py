@@ -38,7 +38,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """
     usable = F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())
     vectors = written(vectors.where(usable).select("vec_id", "vector").distinct(), "vectors")
-    queries = queries.where(usable).select("vec_id", "vector")
+    queries = queries.where(usable).select("vec_id", "vector").distinct()
     blocks = -(-queries.count() // QUERY_BLOCK) or 1
     found = None
     for block in range(blocks):
@@ -100,7 +100,8 @@ def _search(vectors: DataFrame, queries: list, k: int) -> DataFrame:
         return chosen
 
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("vec_id"))
-    listed = (vectors.mapInArrow(scan(local_lists), schema).withColumn("rank", F.row_number().over(order))
+    # Distinct, as a candidate listed twice would push the k-th score too high.
+    listed = (vectors.mapInArrow(scan(local_lists), schema).distinct().withColumn("rank", F.row_number().over(order))
               .where(F.col("rank") == k).select("query_id", "score").collect())
     reach = {r.query_id: r.score for r in listed}
     # With fewer than k candidates gathered there are no more to find than those: everything passes.
