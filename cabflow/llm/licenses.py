@@ -6,6 +6,9 @@ many documents of the corpus hold them, rarest first.  A matching line must hold
 one of a template's first few words (prefix filter), have enough template words
 (length filter), and from the first common word on have enough of them left on
 both sides (position filter); what remains is compared exactly.
+
+Notices are often wrapped, so every run of as many words as the template has is
+compared too, across line breaks.
 """
 
 from __future__ import annotations
@@ -86,13 +89,14 @@ def template_prefixes(templates: dict[str, str], order: list[str], containment:
 
 
 def matching_lines(documents: DataFrame, templates: dict[str, str] = TEMPLATES,
-                   containment: float = CONTAINMENT) -> DataFrame:
+                   containment: float = CONTAINMENT, order: list[str] | None = None) -> DataFrame:
     """Every line of ``documents`` (doc_id, text) that contains a template.
 
     Columns: ``doc_id``, ``text_hash``, ``line_no`` (from 0), ``template``
     and ``score``, the share of the template's distinct words in the line.
+    ``order`` is that of ``words_by_rarity``, if it is known.
     """
-    order = words_by_rarity(documents, templates)
+    order = order or words_by_rarity(documents, templates)
     rows = template_prefixes(templates, order, containment)
     prefixes = documents.sparkSession.createDataFrame(
         rows, "template string, label_words array<string>, needed int, word string, position int")
@@ -114,6 +118,39 @@ def matching_lines(documents: DataFrame, templates: dict[str, str] = TEMPLATES,
             .select("doc_id", "text_hash", "line_no", "template", (F.col("common") / size).alias("score")).distinct())
 
 
+def matching_windows(documents: DataFrame, templates: dict[str, str] = TEMPLATES,
+                     containment: float = CONTAINMENT, order: list[str] | None = None) -> DataFrame:
+    """Templates contained in a run of as many words of a document as they have, wherever its lines break.
+
+    Columns: ``doc_id``, ``text_hash``, ``template`` and ``score``, the
+    largest share of the template's distinct words in one run; repeats occur.
+    """
+    order = order or words_by_rarity(documents, templates)
+    prefixes = template_prefixes(templates, order, containment)
+    rows = [(label, words, needed, [r[3] for r in prefixes if r[0] == label],
+             len(re.findall(r"[0-9a-z]+", templates[label].lower())))
+            for label, words, needed, _, position in prefixes if position == 0]
+    notices = documents.sparkSession.createDataFrame(
+        rows, "template string, label_words array<string>, needed int, first_words array<string>, width int")
+    first_words = F.array(*[F.lit(w) for w in sorted({r[3] for r in prefixes})])
+    texts = (documents.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("words"))
+             .where(F.arrays_overlap("words", first_words))
+             .withColumn("held", F.array_intersect(F.array(*map(F.lit, order)), "words")))
+    likely = texts.join(F.broadcast(notices), F.size(F.array_intersect("held", "label_words")) >= F.col("needed"))
+    # A matching run holds one of the first words, so it lies within a width of one.
+    width = F.col("width")
+    places = F.filter(F.sequence(F.lit(1), F.size("words")),
+                      lambda i: F.array_contains(F.col("first_words"), F.get("words", i - 1)))
+    around = F.transform(places, lambda i: F.slice(
+        "words", F.greatest(i - width + 1, F.lit(1)), i + width - F.greatest(i - width + 1, F.lit(1))))
+    common = F.array_max(F.transform(F.sequence(F.lit(1), F.size("near")), lambda i: F.size(
+        F.array_intersect(F.col("label_words"), F.slice("near", i, width)))))
+    return (likely.select("doc_id", "text_hash", "template", "label_words", "needed", "width",
+                          F.explode(around).alias("near"))
+            .withColumn("common", common).where("common >= needed")
+            .select("doc_id", "text_hash", "template", (F.col("common") / F.size("label_words")).alias("score")))
+
+
 def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES,
                   containment: float = CONTAINMENT) -> DataFrame:
     """Licence evidence for every row of ``documents`` (doc_id, text; null text: empty).
@@ -123,7 +160,9 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES, templ
     too; both distinct and sorted) and ``score``: 1 with a phrase, else the
     best template's containment, else 0.
     """
-    lines = (matching_lines(documents, templates, containment)
+    order = words_by_rarity(documents, templates)
+    lines = (matching_lines(documents, templates, containment, order).drop("line_no")
+             .unionByName(matching_windows(documents, templates, containment, order))
              .groupBy(F.col("doc_id").alias("line_doc"), F.col("text_hash").alias("line_hash"))
              .agg(F.collect_set("template").alias("line_labels"), F.max("score").alias("line_score")))
     found = F.array(*[F.struct(F.lit(label).alias("label"), phrase_places(F.col("words"), phrase).alias("at"))

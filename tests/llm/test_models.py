@@ -1,6 +1,7 @@
 """Quality and language models: held-out accuracy and odd input; licence scans."""
 
 import re
+import textwrap
 
 from pyspark.sql import functions as F
 
@@ -41,6 +42,14 @@ def test_licence_phrases(spark):
     assert got == {0: ([1, 5, 8, 11], ["cc-by-nc", "mit"]), 1: ([], []), 2: ([], []), 3: ([0], ["apache-2"])}
 
 
+def test_wrapped_notices(spark):
+    labels = ["mit", "apache-2", "bsd", "gpl", "lgpl"]
+    texts = ["Some code.\n" + textwrap.indent(textwrap.fill(TEMPLATES[x], 50), "# ") + "\nimport this" for x in labels]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in scan_licenses(rows).collect()}
+    assert all(label in got[i].labels and got[i].score == 1 for i, label in enumerate(labels))
+
+
 def test_notice_lines_equal_search(spark, odd_documents):
     distinct = lambda t: set(re.findall("[0-9a-z]+", t.lower()))
     lines = []
