@@ -5,20 +5,26 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Distinct words that one Python worker remembers; the memo starts afresh beyond it.
-MEMO_WORDS = 1_200_000
+# Size of the words and ids that one Python worker remembers, and of the longest word among them.
+MEMO_BYTES = 32 << 20
+MEMO_WORD_BYTES = 64
+# Words without punctuation that are remembered while new words are learned.
+MEMO_PARTS = 1 << 17
 
-# Texts that can't be cut at every space: one may lie inside a run of white space, or next to a
-# control character that only some patterns count as white space.
-_UNCUT = re.compile(r"\s \s|[\x00\x1c-\x1f]")
 # Where a byte-level vocabulary always starts a new token; letters and digits stay together.
 _PARTS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W_]+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
+# Texts that can't be cut at every space: a run of white space goes on before and after one, a text
+# ends in one, or a control character stands there that only some patterns count as white space.
+_UNCUT = r"[\s\pZ\x0B\x{85}] (?:[\s\pZ\x0B\x{85}]|$)|[\x00\x1C-\x1F]"
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -33,12 +39,54 @@ def id_type(vocabulary: str) -> np.dtype:
     return np.dtype("<u2") if size <= 1 << 16 else np.dtype("<u4")
 
 
+class WordMemo:
+    """Remembers what ``learn`` returns for words, in Arrow arrays of bounded size.
+
+    When they are full, words not met since the last time are forgotten.
+    """
+
+    def __init__(self, learn: Callable[[list[str]], list[bytes]]):
+        self.learn = learn
+        self._keep(pa.array([], pa.large_string()), pa.array([], pa.large_binary()))
+
+    def _keep(self, words: pa.Array, learned: pa.Array) -> None:
+        self.words, self.learned, self.met = words, learned, np.zeros(len(words), bool)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """What was learned for all words of ``texts`` (cut before every space), joined, and where each text starts in it."""
+        words = pc.split_pattern(pc.replace_substring(texts, " ", "\0 "), "\0")
+        coded = words.flatten().dictionary_encode()
+        place = pc.index_in(coded.dictionary, value_set=self.words)
+        new = coded.dictionary.filter(place.is_null())
+        known = pa.concat_arrays([self.learned, pa.array(self.learn(new.to_pylist()) if len(new) else [], pa.large_binary())])
+        place = place.to_numpy(zero_copy_only=False)
+        unknown = np.isnan(place) if place.dtype.kind == "f" else np.zeros(len(place), bool)
+        place = np.where(unknown, len(self.words) + np.cumsum(unknown) - 1, place).astype(np.int64)
+        joined = known.take(pa.array(place[coded.indices.to_numpy()]))
+        self._remember(pa.concat_arrays([self.words, new]), known, place)
+        _, ends, data = joined.buffers()
+        ends = np.frombuffer(ends, np.int64, len(joined) + 1)
+        return np.frombuffer(data or b"", np.uint8), ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
+
+    def _remember(self, words: pa.Array, learned: pa.Array, place: np.ndarray) -> None:
+        met = np.append(self.met, np.zeros(len(words) - len(self.met), bool))
+        met[place] = True
+        if words.nbytes + learned.nbytes > MEMO_BYTES:
+            stay = pa.array(met & (pc.binary_length(words).to_numpy() <= MEMO_WORD_BYTES))
+            words, learned = words.filter(stay), learned.filter(stay)
+            if words.nbytes + learned.nbytes > MEMO_BYTES // 2:
+                words, learned = words[:0], learned[:0]
+            self._keep(words, learned)
+        else:
+            self.words, self.learned, self.met = words, learned, met
+
+
 class TextEncoder:
     """Encodes texts as the ``tokenizers`` library does, without special tokens.
 
     Special tokens' strings inside a text are ordinary text.  Under a
-    byte-level vocabulary no token spans two words, so each distinct word is
-    encoded once per worker and remembered.
+    byte-level vocabulary no token spans two words, so each distinct word of
+    many texts is encoded once, and frequent words are remembered.
     """
 
     def __init__(self, vocabulary: str):
@@ -56,37 +104,34 @@ class TextEncoder:
         if self.by_word:
             self.joined = Tokenizer.from_str(vocabulary)
             self.separator, self.separator_id = special[0]["content"], special[0]["id"]
-            self.memo: dict[str, bytes] = {}
+            self.known, self.parts = WordMemo(self._learn), {}
 
-    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
-        """The ids of each text."""
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text of a string array without nulls."""
+        texts = texts.cast(pa.large_string())
         if not self.by_word:
-            return [self._whole(t) for t in texts]
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
-        words = [None if self.separator in t or _UNCUT.search(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
-        new = set().union(*[ws for ws in words if ws]).difference(self.memo)
-        parts = {w: _PARTS.findall(w) for w in new}
-        self._learn(list({p for ps in parts.values() for p in ps if p not in self.memo}))
-        known = self.memo.__getitem__
-        self.memo.update((w, b"".join(map(known, ps))) for w, ps in parts.items() if len(ps) != 1)
-        return [self._whole(t) if ws is None else np.frombuffer(b"".join(map(known, ws)), self.dtype)
-                for t, ws in zip(texts, words)]
+            return [self._whole(t.as_py()) for t in texts]
+        uncut = pc.or_(pc.match_substring(texts, self.separator), pc.match_substring_regex(texts, _UNCUT))
+        data, starts = self.known(pc.if_else(uncut, "", texts))
+        ids, starts = data.view(self.dtype), (starts // self.dtype.itemsize).tolist()
+        return [self._whole(texts[i].as_py()) if alone else ids[starts[i]:starts[i + 1]]
+                for i, alone in enumerate(uncut.to_pylist())]
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.whole.encode(text, add_special_tokens=False).ids, self.dtype)
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words in one call, kept apart by a special token."""
-        if not words:
-            return
-        ids = self.joined.encode_batch_fast([self.separator.join(words)], add_special_tokens=False)[0].ids
+    def _learn(self, words: list[str]) -> list[bytes]:
+        """Encode the parts of words that are new too in one call, kept apart by a special token."""
+        parts = list(map(_PARTS.findall, words))
+        if len(self.parts) > MEMO_PARTS:
+            self.parts.clear()
+        new = list(set(chain.from_iterable(parts)).difference(self.parts))
+        ids = self.joined.encode_batch_fast([self.separator.join(new)], add_special_tokens=False)[0].ids
         ids = np.array(ids, self.dtype)
-        ends = np.append(np.flatnonzero(ids == self.separator_id), len(ids)) * self.dtype.itemsize
-        raw, start = ids.tobytes(), 0
-        for word, end in zip(words, ends.tolist()):
-            self.memo[word] = raw[start:end]
-            start = end + self.dtype.itemsize
+        ends = (np.append(np.flatnonzero(ids == self.separator_id), len(ids)) * self.dtype.itemsize).tolist()
+        raw, step = ids.tobytes(), self.dtype.itemsize
+        self.parts.update((part, raw[start:end]) for part, start, end in zip(new, [0, *(e + step for e in ends)], ends))
+        return [b"".join(map(self.parts.__getitem__, own)) for own in parts]
 
 
 @lru_cache(maxsize=1)
@@ -95,14 +140,12 @@ def worker_encoder(vocabulary: str) -> TextEncoder:
     return TextEncoder(vocabulary)
 
 
-def in_slices(texts: Sequence[str | None], characters: int = 1 << 21) -> Iterator[tuple[int, list[str]]]:
-    """Runs of ``texts`` (null: empty) of about so many characters, with the index of their first."""
-    first, run, size = 0, [], 0
-    for i, text in enumerate(texts):
-        run.append(text or "")
-        size += len(run[-1])
-        if size >= characters:
-            yield first, run
-            first, run, size = i + 1, [], 0
-    if run:
-        yield first, run
+def in_slices(texts: pa.Array, size: int = 1 << 22) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of ``texts`` (null: empty) of about ``size`` bytes, or one longer text, with the index of their first."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    ends, first = np.cumsum(pc.binary_length(texts).to_numpy()), 0
+    while first < len(texts):
+        last = int(np.searchsorted(ends, (ends[first - 1] if first else 0) + size, "right"))
+        last = max(first + 1, last)
+        yield first, texts.slice(first, last - first)
+        first = last

@@ -47,7 +47,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, end_id: int, capacity: i
         for batch in batches:
             encoder = encoder or worker_encoder(shared.value)
             ids = batch["doc_id"].to_pylist()
-            for first, texts in in_slices(batch["text"].to_pylist()):
+            for first, texts in in_slices(batch["text"]):
                 rows = []
                 for doc_id, tokens in zip(ids[first:], encoder.encode(texts)):
                     tokens = np.append(tokens, encoder.dtype.type(end_id))

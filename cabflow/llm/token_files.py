@@ -61,7 +61,7 @@ def write_token_files(documents: DataFrame, vocabulary: str, end_id: int | None
                 places.write(np.zeros(1, "<u8").tobytes())
                 first, count, end = batch["doc_id"][0].as_py(), 0, 0
             names.write(batch["doc_id"].fill_null(NULL_ID).to_numpy(zero_copy_only=False).astype("<i8").tobytes())
-            for _, texts in in_slices(batch["text"].to_pylist()):
+            for _, texts in in_slices(batch["text"]):
                 encoded = [e.tobytes() + tail for e in encoder.encode(texts)]
                 ends = end + np.cumsum([len(e) // encoder.dtype.itemsize for e in encoded])
                 ids.write(b"".join(encoded))

@@ -1,8 +1,11 @@
 """Token files against the tokenizers library, as an exact round trip."""
 
 from collections import Counter
+from functools import lru_cache
+from random import Random
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from cabflow.llm.encoding import TextEncoder
@@ -11,15 +14,22 @@ from cabflow.llm.token_files import read_token_files, write_token_files
 from tests.llm.conftest import ODD_TEXTS
 
 
+@lru_cache(maxsize=1)
+def library(vocabulary):
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 def library_ids(vocabulary, text):
-    library = Tokenizer.from_str(vocabulary)
-    library.encode_special_tokens = True
-    return library.encode(text or "", add_special_tokens=False).ids
+    return library(vocabulary).encode(text or "", add_special_tokens=False).ids
 
 
 def test_encoder_equals_library(vocabulary):
+    random = Random(1)
     texts = [t or "" for t in ODD_TEXTS] * 2
-    for text, ids in zip(texts, TextEncoder(vocabulary).encode(texts)):
+    texts += ["".join(random.choices(" \n\t\x0b\r\x85\xa0\u2003\u3000\x1cab.,'s1½é", k=random.randint(1, 12))) for _ in range(5000)]
+    for text, ids in zip(texts, TextEncoder(vocabulary).encode(pa.array(texts)), strict=True):
         assert ids.tolist() == library_ids(vocabulary, text)
 
 
