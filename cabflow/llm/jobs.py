@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.llm import (
+    alignment,
     decontamination,
     language,
     licenses,
@@ -111,3 +112,9 @@ def group_near_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     near = simhash.near_duplicates(table(spark, folder, "documents"))
     return near.select("doc_id", simhash.as_hex(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    documents = table(spark, folder, "documents")
+    return alignment.alignment_report(alignment.align_tokens(documents, read_vocabulary(), alignment.read_pieces()))

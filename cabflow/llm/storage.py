@@ -23,6 +23,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def placed(df: DataFrame, *order: Column | str) -> DataFrame:
+    """``df`` written in ``order`` over the whole cluster, with ``place``, a number that grows along it.
+
+    Rows are ranged over tasks, so no group of rows has to fit one task.
+    """
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return written(ranged.withColumn("place", F.monotonically_increasing_id()), "ordered")
+
+
 def open_output(path: str) -> pa.NativeFile:
     """A new file at ``path`` (a path or URI on storage all executors share)."""
     system, place = fs.FileSystem.from_uri(path)
