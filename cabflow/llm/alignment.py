@@ -22,7 +22,6 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from cabflow.llm.encoding import TextEncoder, WordMemo, in_slices
 from cabflow.llm.storage import written
@@ -64,7 +63,7 @@ class TokenPair:
         self.encoder = TextEncoder(vocabulary)
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         byte_of = byte_level_characters()
-        names = {i: t for t, i in Tokenizer.from_str(vocabulary).get_vocab(with_added_tokens=True).items()}
+        names = {i: t for t, i in self.encoder.whole.get_vocab(with_added_tokens=True).items()}
         self.a_bytes = [bytes(byte_of.get(c, 0) for c in names.get(i, "")) for i in range(max(names) + 1)]
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         self.b_bytes = [bytes([int(n[3:5], 16)]) if self.pieces.is_byte(i) else n.replace("▁", " ").encode()

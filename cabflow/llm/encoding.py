@@ -19,6 +19,8 @@ MEMO_BYTES = 32 << 20
 MEMO_WORD_BYTES = 64
 # Words without punctuation that are remembered while new words are learned.
 MEMO_PARTS = 1 << 17
+# Parts that the library encodes in one call; it needs about a kilobyte for each meanwhile.
+CALL_PARTS = 1 << 14
 
 # Where a byte-level vocabulary always starts a new token; letters and digits stay together.
 _PARTS = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[^\W_]+| ?(?:[^\w\s]|_)+|\s+(?!\S)|\s+")
@@ -102,7 +104,6 @@ class TextEncoder:
             and split.get("use_regex", True) and not split.get("add_prefix_space")
         )
         if self.by_word:
-            self.joined = Tokenizer.from_str(vocabulary)
             self.separator, self.separator_id = special[0]["content"], special[0]["id"]
             self.known, self.parts = WordMemo(self._learn), {}
 
@@ -126,11 +127,15 @@ class TextEncoder:
         if len(self.parts) > MEMO_PARTS:
             self.parts.clear()
         new = list(set(chain.from_iterable(parts)).difference(self.parts))
-        ids = self.joined.encode_batch_fast([self.separator.join(new)], add_special_tokens=False)[0].ids
-        ids = np.array(ids, self.dtype)
-        ends = (np.append(np.flatnonzero(ids == self.separator_id), len(ids)) * self.dtype.itemsize).tolist()
-        raw, step = ids.tobytes(), self.dtype.itemsize
-        self.parts.update((part, raw[start:end]) for part, start, end in zip(new, [0, *(e + step for e in ends)], ends))
+        step = self.dtype.itemsize
+        self.whole.encode_special_tokens = False
+        for first in range(0, len(new), CALL_PARTS):
+            some = new[first:first + CALL_PARTS]
+            ids = np.array(self.whole.encode_batch_fast([self.separator.join(some)], add_special_tokens=False)[0].ids, self.dtype)
+            ends = (np.append(np.flatnonzero(ids == self.separator_id), len(ids)) * step).tolist()
+            raw = ids.tobytes()
+            self.parts.update((part, raw[start:end]) for part, start, end in zip(some, [0, *(e + step for e in ends)], ends))
+        self.whole.encode_special_tokens = True
         return [b"".join(map(self.parts.__getitem__, own)) for own in parts]
 
 
@@ -140,7 +145,7 @@ def worker_encoder(vocabulary: str) -> TextEncoder:
     return TextEncoder(vocabulary)
 
 
-def in_slices(texts: pa.Array, size: int = 1 << 22) -> Iterator[tuple[int, pa.Array]]:
+def in_slices(texts: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, pa.Array]]:
     """Runs of ``texts`` (null: empty) of about ``size`` bytes, or one longer text, with the index of their first."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     ends, first = np.cumsum(pc.binary_length(texts).to_numpy()), 0
@@ -149,3 +154,4 @@ def in_slices(texts: pa.Array, size: int = 1 << 22) -> Iterator[tuple[int, pa.Ar
         last = max(first + 1, last)
         yield first, texts.slice(first, last - first)
         first = last
+    pa.default_memory_pool().release_unused()  # workers that wait for a task keep what they hold
