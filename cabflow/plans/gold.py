@@ -148,34 +148,48 @@ def write_fact(fact: DataFrame, target: str) -> None:
     fact.hint("rebalance", "source_period").write.partitionBy("source_period").parquet(target)
 
 
-def refresh_fact(fact: DataFrame, target: str) -> int:
+def refresh_fact(fact: DataFrame, target: str, keys: DataFrame | None = None) -> int:
     """Bring the published fact at ``target`` to the rows of ``fact``; returns the number of periods rewritten.
 
-    Periods are compared by their number of rows and the sum of the rows'
-    hashes.  New rows are staged before partitions are swapped, so a failed
-    refresh leaves the published fact as it was.
+    With ``keys`` (``trip_id``, without repeats), ``fact`` holds the trips of
+    these keys alone and all other published trips stay.  Periods are compared
+    by their number of rows and the sum of the rows' hashes.  Changed periods
+    are staged whole before any is swapped, so a refresh that fails while it
+    computes leaves the published fact as it was.
     """
     spark = fact.sparkSession
-    staged = run_folder(spark, "staged-fact")
-    write_fact(fact, staged)
-    new = spark.read.schema(fact.schema).parquet(staged).select(*FACT_COLUMNS)
-    old = spark.read.schema(fact.schema).parquet(target).select(*FACT_COLUMNS)
+
+    def staged(rows: DataFrame, name: str) -> DataFrame:
+        folder = run_folder(spark, name)
+        write_fact(rows, folder)
+        return spark.read.schema(fact.schema).parquet(folder).select(*FACT_COLUMNS)
 
     def prints(rows: DataFrame, side: str) -> DataFrame:
         return rows.groupBy("source_period").agg(F.struct(
             F.count(F.lit(1)), F.sum(F.xxhash64(*FACT_COLUMNS).cast("decimal(38,0)"))).alias(side))
 
-    before = prints(old, "before").withColumnRenamed("source_period", "old_period")
-    changed = (prints(new, "after").join(before, F.col("source_period").eqNullSafe(F.col("old_period")), "full")
+    new = staged(fact, "staged-fact")
+    old = spark.read.schema(fact.schema).parquet(target).select(*FACT_COLUMNS)
+    replaced, rest = old, None
+    if keys is not None:
+        same = F.col("trip_key") == F.col("trip_id")
+        replaced, rest = old.join(keys, same, "left_semi"), old.join(keys, same, "left_anti")
+    before = prints(replaced, "before").withColumnRenamed("source_period", "old_period")
+    changed = [r.period for r in prints(new, "after")
+               .join(before, F.col("source_period").eqNullSafe(F.col("old_period")), "full")
                .where(~F.col("before").eqNullSafe(F.col("after")))
-               .select(F.coalesce("source_period", "old_period").alias("period"), F.col("after").isNull().alias("gone"))
-               .collect())
-    kept = [r.period for r in changed if not r.gone]
-    if kept:
-        some = F.col("source_period").isin([p for p in kept if p is not None])
-        replace_partitions(new.where(some | F.col("source_period").isNull() if None in kept else some), target,
-                           "source_period")
-    for r in changed:
-        if r.gone:
-            clear_partition(new, target, "source_period", r.period)
+               .select(F.coalesce("source_period", "old_period").alias("period")).collect()]
+    if not changed:
+        return 0
+    some = F.col("source_period").isin([p for p in changed if p is not None])
+    if None in changed:
+        some = some | F.col("source_period").isNull()
+    rows = new.where(some)
+    if rest is not None:
+        rows = staged(rows.unionByName(rest.where(some)), "staged-periods")
+    left = {r.source_period for r in rows.select("source_period").distinct().collect()}
+    if left:
+        replace_partitions(rows, target, "source_period")
+    for period in set(changed) - left:
+        clear_partition(new, target, "source_period", period)
     return len(changed)

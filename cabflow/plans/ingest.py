@@ -142,13 +142,19 @@ def refresh_bronze(spark: SparkSession, raw: DataFrame, bronze_target: str, full
     run or a full refresh).  Returns the rewritten files and the rows written;
     nothing is written when nothing changed.
 
-    The changed-file list is computed once per run; files removed from RAW
-    are not removed from Bronze (the RAW-Bronze reconciliation reports them).
+    The changed-file list is computed once per run.  A full refresh also
+    empties the partitions of files that RAW no longer has, once the new rows
+    are in place; other runs leave them to the RAW-Bronze reconciliation.
     """
     first = not table_exists(spark, bronze_target)
     if first or full_refresh:
         files = sorted(r["source_file"] for r in raw.select("source_file").distinct().collect())
-        replace_partitions(model(raw, processed_at), bronze_target, "_source_file")
+        known = [] if first else [r[0] for r in spark.read.parquet(bronze_target).select("_source_file").distinct().collect()]
+        rebuilt = model(raw, processed_at)
+        if files or first:
+            replace_partitions(rebuilt, bronze_target, "_source_file")
+        for gone in set(known).difference(files):
+            clear_partition(rebuilt, bronze_target, "_source_file", gone)
     else:
         existing = spark.read.parquet(bronze_target)
         files = sorted(r["source_file"] for r in changed_files(raw, existing).collect())

@@ -404,12 +404,28 @@ def restate_months_after_reload(spark: SparkSession, folder: str) -> DataFrame:
     return reports.months_restated(layers.silver, after)
 
 
+def refresh_published_fact(raw: DataFrame, audit: DataFrame, target: str) -> int:
+    """Bring the fact at ``target``, built from ``audit``, up to date with ``raw``; returns the number of periods rewritten.
+
+    If no file of ``raw`` has changed since ``audit``, nothing is computed or written.
+    """
+    files = silver.changed_loads(raw, audit)
+    if not files:
+        return 0
+    keys, ranked = silver.reranked_trips(raw, audit, files)
+    keys = _write_read(keys, raw.sparkSession, "changed-trip-keys")
+    return gold.refresh_fact(gold.trip_fact(silver.silver_trips(ranked)), target, keys)
+
+
 def refresh_fact_after_reload(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the trip fact, then bring it up to date with the re-delivered files by rewriting changed periods only."""
+    """Publish the trip fact, then bring it up to date with the re-delivered files.
+
+    Only trips that occur in these files, before or after, are ranked again,
+    and only periods whose trips change are rewritten.
+    """
     layers, target = Layers(spark, folder), run_folder(spark, "published-fact")
     gold.write_fact(layers.fact, target)
-    raw = ingest.apply_reloads(layers.raw, layers.tables.trip_reloads)
-    gold.refresh_fact(gold.trip_fact(silver.silver_trips(silver.silver_audit(raw))), target)
+    refresh_published_fact(ingest.apply_reloads(layers.raw, layers.tables.trip_reloads), layers.audit, target)
     return spark.read.parquet(target).select(*gold.FACT_COLUMNS)
 
 

@@ -149,6 +149,32 @@ def silver_audit(raw: DataFrame, valid_first: bool = False) -> DataFrame:
     return judge_trips(ranked, keep=("duplicate_rank",)).select(*AUDIT_COLUMNS)
 
 
+def changed_loads(raw: DataFrame, audit: DataFrame) -> list[str]:
+    """Files that RAW holds in another version than ``audit``, or that only one of them has."""
+
+    def loads(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy("source_file").agg(
+            F.struct(F.count(F.lit(1)), F.min("loaded_at"), F.max("loaded_at")).alias(side))
+
+    both = loads(raw, "now").join(loads(audit, "then"), "source_file", "full")
+    return sorted(r.source_file for r in both.where(~F.col("now").eqNullSafe(F.col("then"))).select("source_file").collect())
+
+
+def reranked_trips(raw: DataFrame, audit: DataFrame, files: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The trip keys (``trip_id``) that the old or new rows of ``files`` hold, and the new audit of these keys alone.
+
+    ``audit`` is that of RAW before ``files`` changed.  Rows of other files
+    come from it as they were judged, and only those that share a key with
+    ``files`` are ranked again.
+    """
+    touched = F.col("source_file").isin(files)
+    fresh = judge_trips(raw.where(touched))
+    keys = audit.where(touched).select("trip_id").unionByName(fresh.select("trip_id")).distinct()
+    judged = [c for c in AUDIT_COLUMNS if c != "duplicate_rank"]
+    copies = audit.where(~touched).join(keys, "trip_id", "left_semi").select(*judged).unionByName(fresh.select(*judged))
+    return keys, rank_duplicates(copies).select(*AUDIT_COLUMNS)
+
+
 def silver_trips(audit: DataFrame) -> DataFrame:
     """Valid, first-ranked rows: one row per trip key."""
     keep = F.col("rejection_reason").isNull() & (F.col("duplicate_rank") == 1)

@@ -101,6 +101,19 @@ def test_reloads_replace_whole_files_and_bronze_refreshes_only_changed_files(spa
     assert by_file["yellow_tripdata_2025-02.parquet"]._bronze_processed_at == before["yellow_tripdata_2025-02.parquet"]
 
 
+def test_full_refresh_drops_files_that_raw_lost(spark, folders):
+    _, _, bronze_dir = folders
+    rows = [base_row(source_file=f"yellow_tripdata_2025-0{m}.parquet", source_row_number=1, loaded_at=T0) for m in (1, 2)]
+    ingest.refresh_bronze(spark, raw_frame(spark, rows), bronze_dir)
+    files = lambda: [r._source_file for r in ingest.read_bronze(spark, bronze_dir).collect()]
+    ingest.refresh_bronze(spark, raw_frame(spark, rows[:1]), bronze_dir)
+    assert sorted(files()) == [r["source_file"] for r in rows]
+    ingest.refresh_bronze(spark, raw_frame(spark, rows[:1]), bronze_dir, full_refresh=True)
+    assert files() == [rows[0]["source_file"]]
+    ingest.refresh_bronze(spark, raw_frame(spark, []), bronze_dir, full_refresh=True)
+    assert files() == []
+
+
 def test_seeds_keep_commas_and_fail_on_bad_values(spark):
     # Lookup rows made up for the test, including deliberately malformed files below.
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")

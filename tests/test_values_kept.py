@@ -1,6 +1,7 @@
 """No value, date, row or key is lost.  All rows are made up for the tests."""
 
 import datetime as dt
+import os
 import tempfile
 
 import pyarrow as pa
@@ -94,6 +95,32 @@ def test_refreshed_fact_equals_full_build(spark):
     assert gold.refresh_fact(build([]), target) == 1 and published() == set()
 
 
+def test_refresh_ranks_only_trips_of_changed_files(spark):
+    """A trip moves to another file's copy when its own file is reloaded without it, and back."""
+    def rows(file, vendors, day, fare=1.0):
+        return [base_row(source_file=f"yellow_tripdata_2025-{file}.parquet", source_row_number=i + 1, vendorid=v, fare_amount=fare,
+                         loaded_at=dt.datetime(2026, 1, day)) for i, v in enumerate(vendors)]
+
+    raw = lambda *parts: raw_frame(spark, [r for part in parts for r in part])
+    first = raw(rows("07", [1, 2, 6], 1), rows("08", [1, 7], 2))
+    second = raw(rows("07", [1, 2, 6], 1), rows("08", [7], 3))
+    third = raw(rows("07", [1, 2, 6], 1))
+    target = run_folder(spark, "fact")
+    audit = silver.silver_audit(first)
+    gold.write_fact(gold.trip_fact(silver.silver_trips(audit)), target)
+    files = lambda: sorted((f, os.path.getmtime(os.path.join(d, f))) for d, _, fs in os.walk(target.removeprefix("file:")) for f in fs)
+    before = files()
+    assert jobs.refresh_published_fact(first, audit, target) == 0 and files() == before
+    keys, ranked = silver.reranked_trips(second, audit, silver.changed_loads(second, audit))
+    assert (keys.count(), ranked.count()) == (2, 2)  # vendors 1 and 7, not 2 and 6
+    for now in (second, third):
+        jobs.refresh_published_fact(now, audit, target)
+        full = gold.trip_fact(silver.silver_trips(silver.silver_audit(now)))
+        got = spark.read.schema(full.schema).parquet(target).select(*full.columns)
+        assert got.exceptAll(full).count() == full.exceptAll(got).count() == 0
+        audit = silver.silver_audit(now)
+
+
 def test_fact_after_reload_equals_full_build(spark, small_dir):
     t = TaxiTables(spark, small_dir)
     full = gold.trip_fact(silver.silver_trips(silver.silver_audit(ingest.apply_reloads(t.trip_records, t.trip_reloads))))
