@@ -8,7 +8,6 @@ scores per subword, so scoring is one lookup per subword.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +26,11 @@ SAMPLE_CHARACTERS = 600
 PRECISION = 0.98
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; numbers such as a half or a superscript two are not."""
+    return any(map(str.isalpha, text))
 
 
 @dataclass(frozen=True)
@@ -69,7 +72,7 @@ def fit_language(labelled: DataFrame, epochs: int = 6, rate: float = 2.0) -> Lan
             .withColumn("at", F.xxhash64("doc_id"))
             .select("at", "lang", F.substring(F.col("text"), from_char, F.lit(SAMPLE_CHARACTERS)).alias("text"))
             .orderBy("at", "text").limit(SAMPLE_DOCUMENTS).collect())
-    rows = [r for r in rows if _LETTER.search(r.text)]
+    rows = [r for r in rows if has_letter(r.text)]
     languages = sorted({r.lang for r in rows})
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 1), np.float32), np.zeros(1), 1.0, 1.0)
@@ -111,7 +114,7 @@ def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(text: str | None) -> tuple[str, float]:
         m = shared.value
-        if not m.languages or not text or not _LETTER.search(text):
+        if not m.languages or not text or not has_letter(text):
             return UNKNOWN, 0.0
         total, count = np.zeros(len(m.languages)), 0
         for start in range(0, len(text), 1 << 20):

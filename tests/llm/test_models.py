@@ -6,7 +6,7 @@ import textwrap
 from pyspark.sql import functions as F
 
 from cabflow.llm import jobs
-from cabflow.llm.language import fit_language, predict_language
+from cabflow.llm.language import fit_language, has_letter, predict_language
 from cabflow.llm.licenses import TEMPLATES, matching_lines, scan_licenses
 from cabflow.llm.quality import drop_poor, fit_quality, score_quality
 
@@ -23,6 +23,10 @@ def test_language_on_held_out_documents(spark, medium_dir):
     assert sum(r.lang_pred == r.lang for r in held) >= 0.95 * len(held)
 
 
+def test_numbers_are_no_letters():
+    assert not has_letter("\u00bd \u00b2 \u2460 7!") and has_letter("\u00bd \u00e9")
+
+
 def test_odd_texts(spark, odd_documents, no_documents):
     labelled = odd_documents.select("doc_id", "text", (F.col("doc_id") % 2).alias("label"), F.lit("xx").alias("lang"))
     for rows in (labelled, labelled.where("false")):
