@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -269,10 +270,19 @@ def texts_of(documents: DataFrame, wanted: DataFrame, min_chars: int = MIN_CHARS
     return found.join(wanted, "line", "left_semi").dropDuplicates(["line"])
 
 
-def jaccard(a: str, b: str) -> float:
-    """Exact similarity of two lines' sets of character shingles."""
-    x, y = ({s[i:i + SHINGLE] for i in range(max(1, len(s) - SHINGLE + 1))} for s in (a, b))
-    return len(x & y) / len(x | y)
+@lru_cache(maxsize=1024)
+def shingles_of(line: str) -> frozenset[str]:
+    """A line's set of character shingles; a line meets several others in a row."""
+    return frozenset(line[i:i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1)))
+
+
+def reaches(a: str, b: str, similarity: float) -> bool:
+    """Whether the exact similarity of two lines' sets of character shingles is at least ``similarity``."""
+    x, y = sorted((shingles_of(a), shingles_of(b)), key=len)
+    if len(x) < similarity * len(y) - 1e-9:  # even if all of x were in y
+        return False
+    common = len(x & y)
+    return common / (len(x) + len(y) - common) >= similarity
 
 
 def similar_lines(texts: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -280,7 +290,7 @@ def similar_lines(texts: DataFrame, pairs: DataFrame, similarity: float = SIMILA
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = [jaccard(x.as_py(), y.as_py()) >= similarity for x, y in zip(batch["x"], batch["y"])]
+            near = [reaches(x, y, similarity) for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
     both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("content").alias("x")), "a")

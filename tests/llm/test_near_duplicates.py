@@ -6,7 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from cabflow.llm.components import connected_components
-from cabflow.llm.line_dedup import SHINGLE, band_keys, drop_repeated_lines, jaccard
+from cabflow.llm.line_dedup import SHINGLE, band_keys, drop_repeated_lines, reaches
 from cabflow.llm.simhash import drop_near_duplicates, near_duplicates, near_fingerprints, simhash
 
 
@@ -83,7 +83,7 @@ def test_repeated_lines_go(spark):
     got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, line string").repartition(4))
     assert got.count() == len(rows)
     texts = {r.doc_id: r.text for r in got.collect()}
-    assert all(jaccard(b, e) > 0.9 for b, e in zip(base, edited))
+    assert all(reaches(b, e, 0.9) for b, e in zip(base, edited))
     assert all(texts[i] == rows[i][1] for i in range(40) if i != 1)
     assert texts[1] == "Yes.\n" and texts[None] == base[1]  # a null doc_id sorts first
     assert all(texts[100 + i] == rows[40 + i][1].split("\n", 1)[1] for i in range(20))
