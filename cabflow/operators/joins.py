@@ -64,3 +64,19 @@ def mirror_flag(
         cond = cond & (F.col(c) == F.col(f"__m_{c}"))
     joined = negatives.join(mirrors, cond, "left")
     return joined.select(*negatives.columns, F.coalesce(F.col("__hit"), F.lit(False)).alias(flag))
+
+
+def paired_off(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Match rows of equal ``keys`` one to one: per distinct key the ``left_rows``, ``right_rows`` and ``pairs``.
+
+    NULLs never match.  Rows of one key are alike, so counting them gives as
+    many pairs as possible, and a key repeated very often is one row per task
+    in the shuffle.
+    """
+    both = left.select(*keys, F.lit(1).alias("__l")).unionByName(right.select(*keys, F.lit(0).alias("__l")))
+    counted = both.groupBy(*keys).agg(F.count_if(F.col("__l") == 1).alias("left_rows"),
+                                      F.count_if(F.col("__l") == 0).alias("right_rows"))
+    complete = F.lit(True)
+    for k in keys:
+        complete = complete & F.col(k).isNotNull()
+    return counted.withColumn("pairs", F.when(complete, F.least("left_rows", "right_rows")).otherwise(0))

@@ -7,9 +7,11 @@ dimensions are small and joined by broadcast at query time.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.functions import date_key, whole_units_between
@@ -148,6 +150,33 @@ def write_fact(fact: DataFrame, target: str) -> None:
     fact.hint("rebalance", "source_period").write.partitionBy("source_period").parquet(target)
 
 
+def row_hash() -> Column:
+    """Hash of a whole fact row; which values are NULL counts too."""
+    return F.xxhash64(*FACT_COLUMNS, *[F.col(c).isNull() for c in FACT_COLUMNS])
+
+
+def period_prints(fact: DataFrame, name: str) -> DataFrame:
+    """Per ``source_period`` of ``fact``, the number of rows (``n``) and the sum of their hashes as the struct ``name``."""
+    return fact.groupBy("source_period").agg(F.struct(
+        F.count(F.lit(1)).alias("n"), F.sum(row_hash().cast("decimal(38,0)")).alias("hashes")).alias(name))
+
+
+def in_periods(periods: Collection[dt.date | None]) -> Column:
+    """Whether a row's ``source_period`` is one of ``periods``, which may hold None."""
+    dated = [p for p in periods if p is not None]
+    some = F.col("source_period").isin(dated)
+    return some if len(dated) == len(periods) else some | F.col("source_period").isNull()
+
+
+def replace_periods(rows: DataFrame, target: str, periods: Collection[dt.date | None]) -> None:
+    """Give the fact at ``target`` the trips of ``rows`` in ``periods``; files of other periods stay untouched."""
+    left = {r.source_period for r in rows.select("source_period").distinct().collect()}
+    if left:
+        replace_partitions(rows, target, "source_period")
+    for period in set(periods) - left:
+        clear_partition(rows, target, "source_period", period)
+
+
 def refresh_fact(fact: DataFrame, target: str, keys: DataFrame | None = None) -> int:
     """Bring the published fact at ``target`` to the rows of ``fact``; returns the number of periods rewritten.
 
@@ -164,32 +193,78 @@ def refresh_fact(fact: DataFrame, target: str, keys: DataFrame | None = None) ->
         write_fact(rows, folder)
         return spark.read.schema(fact.schema).parquet(folder).select(*FACT_COLUMNS)
 
-    def prints(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy("source_period").agg(F.struct(
-            F.count(F.lit(1)), F.sum(F.xxhash64(*FACT_COLUMNS).cast("decimal(38,0)"))).alias(side))
-
     new = staged(fact, "staged-fact")
     old = spark.read.schema(fact.schema).parquet(target).select(*FACT_COLUMNS)
     replaced, rest = old, None
     if keys is not None:
         same = F.col("trip_key") == F.col("trip_id")
         replaced, rest = old.join(keys, same, "left_semi"), old.join(keys, same, "left_anti")
-    before = prints(replaced, "before").withColumnRenamed("source_period", "old_period")
-    changed = [r.period for r in prints(new, "after")
+    before = period_prints(replaced, "before").withColumnRenamed("source_period", "old_period")
+    changed = [r.period for r in period_prints(new, "after")
                .join(before, F.col("source_period").eqNullSafe(F.col("old_period")), "full")
                .where(~F.col("before").eqNullSafe(F.col("after")))
                .select(F.coalesce("source_period", "old_period").alias("period")).collect()]
     if not changed:
         return 0
-    some = F.col("source_period").isin([p for p in changed if p is not None])
-    if None in changed:
-        some = some | F.col("source_period").isNull()
-    rows = new.where(some)
+    rows = new.where(in_periods(changed))
     if rest is not None:
-        rows = staged(rows.unionByName(rest.where(some)), "staged-periods")
-    left = {r.source_period for r in rows.select("source_period").distinct().collect()}
-    if left:
-        replace_partitions(rows, target, "source_period")
-    for period in set(changed) - left:
-        clear_partition(new, target, "source_period", period)
+        rows = staged(rows.unionByName(rest.where(in_periods(changed))), "staged-periods")
+    replace_periods(rows, target, changed)
     return len(changed)
+
+
+def compare_stored_fact(fact: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per source period, how the ``stored`` fact differs from ``fact``, which has each trip once.
+
+    ``missing_trips`` aren't stored, ``repeated_rows`` are stored rows of a trip
+    beyond its first, ``extra_rows`` belong to trips that ``fact`` lacks in the
+    period, and ``changed_trips`` have a stored row with another value in any
+    column.  ``rebuilt`` is true where any of these isn't 0.
+
+    Periods are first compared by their number of rows and sum of row hashes,
+    without a shuffle of rows; only those that differ are compared by trip.
+    """
+    both = period_prints(fact, "want").join(
+        period_prints(stored, "have").withColumnRenamed("source_period", "stored_period"),
+        F.col("source_period").eqNullSafe(F.col("stored_period")), "full")
+    prints = both.select(
+        F.coalesce("source_period", "stored_period").alias("source_period"),
+        F.coalesce("want.n", F.lit(0)).alias("silver_trips"), F.coalesce("have.n", F.lit(0)).alias("stored_rows"),
+        (~F.col("want").eqNullSafe(F.col("have"))).alias("differs")).collect()  # a row per month
+    damaged = [r.source_period for r in prints if r.differs]
+
+    def side(rows: DataFrame, wanted: int) -> DataFrame:
+        return rows.where(in_periods(damaged)).select(
+            "source_period", "trip_key", row_hash().alias("hash"), F.lit(wanted).alias("wanted"))
+
+    want, have = F.col("wanted") == 1, F.col("wanted") == 0
+    trips = side(fact, 1).unionByName(side(stored, 0)).groupBy("source_period", "trip_key").agg(
+        F.count_if(want).alias("w"), F.count_if(have).alias("h"), F.max(F.when(want, F.col("hash"))).alias("hash"),
+        F.min(F.when(have, F.col("hash"))).alias("low"), F.max(F.when(have, F.col("hash"))).alias("high"))
+    known = F.col("w") > 0
+    found = trips.groupBy(F.col("source_period").alias("damaged_period")).agg(
+        F.count_if(known & (F.col("h") == 0)).alias("missing_trips"),
+        F.sum(F.when(known & (F.col("h") > 1), F.col("h") - 1).otherwise(0)).alias("repeated_rows"),
+        F.sum(F.when(known, 0).otherwise(F.col("h"))).alias("extra_rows"),
+        F.count_if(known & ((F.col("low") != F.col("hash")) | (F.col("high") != F.col("hash")))).alias("changed_trips"))
+    periods = fact.sparkSession.createDataFrame(
+        [tuple(r) for r in prints], "source_period date, silver_trips long, stored_rows long, differs boolean")
+    kinds = ["missing_trips", "repeated_rows", "extra_rows", "changed_trips"]
+    return periods.join(found, F.col("source_period").eqNullSafe(F.col("damaged_period")), "left").select(
+        "source_period", "silver_trips", "stored_rows", *[F.coalesce(k, F.lit(0)).cast("long").alias(k) for k in kinds],
+        F.col("differs").alias("rebuilt"))
+
+
+def repair_fact(fact: DataFrame, target: str) -> DataFrame:
+    """Rewrite the periods in which the fact stored at ``target`` differs from ``fact``.
+
+    Returns ``compare_stored_fact`` as it was before the repair.  ``fact`` is
+    read several times, so pass a written table.
+    """
+    spark = fact.sparkSession
+    report = compare_stored_fact(fact, spark.read.schema(fact.schema).parquet(target).select(*FACT_COLUMNS))
+    rows = report.collect()  # a row per month
+    damaged = [r.source_period for r in rows if r.rebuilt]
+    if damaged:
+        replace_periods(fact.where(in_periods(damaged)), target, damaged)
+    return spark.createDataFrame(rows, report.schema)

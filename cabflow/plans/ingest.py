@@ -212,6 +212,20 @@ def reconcile_landing(spark: SparkSession, landing: str, raw: DataFrame) -> Data
         F.coalesce(F.col("landing_rows") == F.col("raw_rows"), F.lit(False)).alias("matches"))
 
 
+def landing_names(spark: SparkSession, landing: str) -> set[str]:
+    """Names of the files directly in the folder ``landing``."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {s.getPath().getName() for s in fs.listStatus(root)}
+
+
+def withdraw_files(spark: SparkSession, raw_target: str, names: Sequence[str]) -> None:
+    """Take files that were loaded by mistake out of the RAW table; later layers follow with their next full refresh."""
+    rows = read_raw(spark, raw_target)
+    for name in names:
+        clear_partition(rows, raw_target, "source_file", name)
+
+
 def ingest_periods(spark: SparkSession, landing: str, raw_target: str, periods: Sequence[str],
                    force: bool = False, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Load the requested monthly files from the ``landing`` folder into RAW.
@@ -228,11 +242,7 @@ def ingest_periods(spark: SparkSession, landing: str, raw_target: str, periods:
     if table_exists(spark, raw_target):
         loaded = {r["source_file"] for r in
                   spark.read.parquet(raw_target).select("source_file").distinct().collect()}
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(landing)
-    fs = root.getFileSystem(conf)
-    published = {s.getPath().getName() for s in fs.listStatus(root)}
+    published = landing_names(spark, landing)
     chosen = []
     for period in dict.fromkeys(periods):
         if period is None or not re.fullmatch(VALID_PERIOD, period):

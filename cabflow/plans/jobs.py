@@ -10,11 +10,12 @@ back, so consumers never recompute the layer.
 from __future__ import annotations
 
 from dataclasses import replace
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.plans import bronze, gold, ingest, profiles, quality, reports, silver
+from cabflow.plans import bronze, gold, ingest, profiles, quality, reports, silver, taxi
 from cabflow.plans.layers import Layers
 from cabflow.session import run_folder
 
@@ -429,6 +430,57 @@ def refresh_fact_after_reload(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target).select(*gold.FACT_COLUMNS)
 
 
+def revenue_net_of_reversals(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue less the trips cancelled by accounting reversals."""
+    layers = Layers(spark, folder)
+    return reports.revenue_net_of_reversals(layers.fact, layers.audit)
+
+
+def peak_trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    """Greatest number of trips under way at once on each day, and when."""
+    return reports.peak_trips_under_way(Layers(spark, folder).fact)
+
+
+def forecast_hourly_demand(spark: SparkSession, folder: str, month: str = "2026-07") -> DataFrame:
+    """Forecast pickups per borough and hour of a month from the weeks before it, beside those that came."""
+    star = Layers(spark, folder).gold
+    return reports.forecast_hourly_demand(star.fact, star.dim_zone, month)
+
+
+def trial_rule_limits(spark: SparkSession, folder: str,
+                      limits: taxi.Limits = taxi.Limits(4_320, Decimal("180.00"), Decimal("19.50"))) -> DataFrame:
+    """Rows and totals whose verdict would change, or not, under trial limits; published tables stay as they are."""
+    return silver.compare_limits(Layers(spark, folder).audit, limits)
+
+
+def withdraw_loaded_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the misnamed files too, take them out of every layer again, and count each file's rows before and after.
+
+    Trips that a withdrawn copy had outranked come back.
+    """
+    tables = Layers(spark, folder).tables
+    raw_target, bronze_target, fact_target = (run_folder(spark, n) for n in ("raw", "bronze", "published-fact"))
+    _with_strays(spark, folder).write.partitionBy("source_file").parquet(raw_target)
+
+    def rebuild(side: str) -> tuple[DataFrame, DataFrame]:
+        raw = ingest.read_raw(spark, raw_target)
+        ingest.refresh_bronze(spark, raw, bronze_target, full_refresh=True)
+        trips = _write_read(silver.silver_trips(silver.silver_audit(raw)), spark, "silver_trips")
+        rows = ingest.read_bronze(spark, bronze_target).groupBy(F.col("_source_file").alias("source_file")).agg(
+            F.count(F.lit(1)).alias(f"bronze_rows_{side}"))
+        clean = trips.groupBy("source_file").agg(F.count(F.lit(1)).alias(f"clean_trips_{side}"))
+        return trips, _write_read(rows.join(clean, "source_file", "left"), spark, f"rows-{side}")
+
+    trips, before = rebuild("before")
+    gold.write_fact(gold.trip_fact(trips), fact_target)
+    ingest.withdraw_files(spark, raw_target, [r.source_file for r in tables.trip_strays.select("source_file").distinct().collect()])
+    trips, after = rebuild("after")
+    gold.refresh_fact(gold.trip_fact(trips), fact_target)
+    return before.join(after, "source_file", "left").select("source_file", *[
+        F.coalesce(c, F.lit(0)).alias(c)
+        for c in ("bronze_rows_before", "bronze_rows_after", "clean_trips_before", "clean_trips_after")])
+
+
 def _with_strays(spark: SparkSession, folder: str) -> DataFrame:
     """RAW with the trips of hand-loaded files."""
     tables = Layers(spark, folder).tables

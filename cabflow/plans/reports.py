@@ -8,6 +8,7 @@ and rounded half-up once.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.numeric import div_half_up, mean_half_up, pct_half_up
 from cabflow.functions.timeparts import month_index, year_month_text
-from cabflow.operators.joins import Role, star_join
+from cabflow.operators.intervals import daily_peak
+from cabflow.operators.joins import Role, paired_off, star_join
 from cabflow.operators.profiling import nearest_rank_quantile, sweep
 from cabflow.plans import taxi
 from cabflow.plans.gold import Gold
@@ -33,15 +35,18 @@ def _pickup_date(g: Gold, columns: Sequence[str] = ("year_month",), prefix: str
     return Role("pickup_date_key", g.dim_date, "date_key", list(columns), prefix)
 
 
-def revenue_by_month_payment(g: Gold) -> DataFrame:
-    """Trips and revenue per pickup month and payment type (the flagship report)."""
+def revenue_by_month_payment(g: Gold, unit: int = 1) -> DataFrame:
+    """Trips and revenue per pickup month and payment type (the flagship report).
+
+    Revenue is in multiples of ``unit``, such as 1,000,000, with 2 places.
+    """
     star = star_join(g.fact, [
         _pickup_date(g),
         Role("payment_type_id", g.dim_payment_type, "payment_type_id", ["payment_type_description"]),
     ])
     return (
         star.groupBy("year_month", "payment_type_description")
-        .agg(_count().alias("trips"), F.round(F.sum("total_amount"), 2).cast("decimal(22,2)").alias("revenue"))
+        .agg(_count().alias("trips"), F.round(F.sum("total_amount") / unit, 2).cast("decimal(22,2)").alias("revenue"))
         .orderBy("year_month", F.desc("trips"))
     )
 
@@ -366,3 +371,59 @@ def daily_trip_trend(fact: DataFrame) -> DataFrame:
     return days.join(daily, F.col("trip_date") == F.col("day"), "left").select(
         "trip_date", trips.alias("trips"), F.coalesce("revenue", F.lit(0)).cast("decimal(22,2)").alias("revenue"),
     ).withColumn("avg_trips_7d", div_half_up(F.sum("trips").over(week), F.count(F.lit(1)).over(week), 2, 12))
+
+
+def revenue_net_of_reversals(fact: DataFrame, audit: DataFrame) -> DataFrame:
+    """Monthly revenue less the trips that accounting reversals cancel.
+
+    A reversal is a first-ranked row with a negative total.  It cancels one
+    trip of the opposite total, with the same vendor, times and zones; no trip
+    is cancelled twice.
+    """
+    same = ["vendor_id", "pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id", "total_amount"]
+    reversals = audit.where("total_amount < 0 and duplicate_rank = 1").withColumn(
+        "total_amount", (-F.col("total_amount")).cast("decimal(12,2)"))
+    alike = paired_off(fact.where("pickup_datetime is not null"), reversals, same).where("left_rows > 0")
+    amount = F.coalesce("total_amount", F.lit(0))
+    monthly = alike.groupBy(year_month_text(F.col("pickup_datetime")).alias("year_month")).agg(
+        F.sum("left_rows").alias("trips"), F.sum(amount * F.col("left_rows")).cast("decimal(22,2)").alias("revenue"),
+        F.sum("pairs").alias("reversed_trips"),
+        F.sum(amount * F.col("pairs")).cast("decimal(22,2)").alias("reversed_revenue"))
+    return monthly.withColumn("net_revenue", (F.col("revenue") - F.col("reversed_revenue")).cast("decimal(22,2)"))
+
+
+def peak_trips_under_way(fact: DataFrame) -> DataFrame:
+    """Greatest number of trips under way at once on each day, and when it is first reached, to size the fleet."""
+    peaks = daily_peak(fact, "pickup_datetime", "dropoff_datetime")
+    return peaks.select(F.col("day").alias("trip_date"), F.col("peak").alias("peak_trips"), "peak_at")
+
+
+def forecast_hourly_demand(fact: DataFrame, dim_zone: DataFrame, month: str, weeks: int = 4) -> DataFrame:
+    """Forecast pickups per borough and hour of ``month`` (``YYYY-MM``), beside those that came.
+
+    The forecast is the mean of the same borough, weekday and hour over the
+    ``weeks`` before the month; hours without trips count as 0.
+    """
+    first = dt.date.fromisoformat(f"{month}-01")
+    after = (first + dt.timedelta(days=31)).replace(day=1)
+    start = first - dt.timedelta(weeks=weeks)
+    pickup = F.col("pickup_datetime")
+    # A clean trip starts in its source period, if it has one, so whole periods are skipped.
+    period = F.col("source_period")
+    trips = fact.where((period.isNull() | period.between(F.lit(start.replace(day=1)), F.lit(first)))
+                       & (F.to_date(pickup) >= F.lit(start)) & (F.to_date(pickup) < F.lit(after)))
+    demand = (star_join(trips, [Role("pickup_location_id", dim_zone, "location_id", ["borough"])])
+              .groupBy(F.col("borough").alias("b"), F.to_date(pickup).alias("d"), F.hour(pickup).alias("h"))
+              .agg(_count().alias("n")))
+    came = demand.where(F.col("d") >= F.lit(first))
+    usual = (demand.where(F.col("d") < F.lit(first)).groupBy("b", F.weekday("d").alias("w"), "h")
+             .agg((F.sum("n") / weeks).alias("mean")))
+    hours = (dim_zone.select("borough").distinct()
+             .select("borough", F.explode(F.sequence(F.lit(first), F.lit(after - dt.timedelta(days=1)))).alias("day"))
+             .select("borough", "day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour")))
+    same = F.col("borough").eqNullSafe(F.col("b")) & (F.col("hour") == F.col("h"))
+    return (hours.join(came, same & (F.col("day") == F.col("d")), "left").drop("b", "d", "h")
+            .join(usual, same & (F.weekday("day") == F.col("w")), "left")
+            .select("borough", (F.col("day").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.col("hour"))).alias("pickup_hour"),
+                    F.coalesce("mean", F.lit(0.0)).alias("forecast_trips"),
+                    F.coalesce("n", F.lit(0)).cast("long").alias("actual_trips")))

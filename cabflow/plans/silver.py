@@ -101,20 +101,20 @@ def judge_trips(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             .drop(total, distance))
 
 
-def validity_rules(total: Column, distance: Column) -> list[tuple[str, Column]]:
+def validity_rules(total: Column, distance: Column, limits: taxi.Limits = taxi.Limits()) -> list[tuple[str, Column]]:
     """The six validity rules on standardized columns, in the order they are tried.
 
-    Limits are inclusive (exactly 24 h, 0.00, 1000.00 and 500.00 pass) and a
-    NULL operand never triggers a rule.
+    ``limits`` are inclusive (by default exactly 24 h, 0.00, 1000.00 and
+    500.00 pass) and a NULL operand never triggers a rule.
     """
     pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
     return [
         (taxi.RULE_PICKUP_OUT_OF_PERIOD, month_index(pickup) != month_index(F.col("source_period"))),
         (taxi.RULE_NON_POSITIVE_DURATION, dropoff <= pickup),
-        (taxi.RULE_OVER_24H, whole_units_between(pickup, dropoff, "SECOND") > taxi.MAX_DURATION_SECONDS),
+        (taxi.RULE_OVER_24H, whole_units_between(pickup, dropoff, "SECOND") > limits.seconds),
         (taxi.RULE_NEGATIVE_TOTAL, total < 0),
-        (taxi.RULE_OUTLIER_TOTAL, total > taxi.MAX_TOTAL),
-        (taxi.RULE_OUTLIER_DISTANCE, distance > taxi.MAX_DISTANCE),
+        (taxi.RULE_OUTLIER_TOTAL, total > limits.total),
+        (taxi.RULE_OUTLIER_DISTANCE, distance > limits.miles),
     ]
 
 
@@ -222,3 +222,21 @@ def quarantine_summary(audit: DataFrame) -> DataFrame:
     out = F.col("rejection_reason").isNotNull() | (F.col("duplicate_rank") > 1)
     return audit.where(out).groupBy("source_period", quality_result().alias("quality_result")).agg(
         F.count(F.lit(1)).alias("row_count"), F.sum("total_amount").cast("decimal(22,2)").alias("total_amount"))
+
+
+def compare_limits(audit: DataFrame, trial: taxi.Limits) -> DataFrame:
+    """Rows and summed totals per pair of current and trial quality result, to judge new limits before they apply.
+
+    Only the limits differ; rule order, labels and duplicate ranks stay.  The
+    audit holds NULL for a total or distance too large for its column.  Such a
+    value stays an outlier where it gave the current verdict; behind another
+    verdict that the trial lifts, it reads as NULL.
+    """
+    reason, beyond = F.col("rejection_reason"), F.lit(10**10).cast("decimal(12,0)")
+    total = F.coalesce("total_amount", F.when(reason == taxi.RULE_OUTLIER_TOTAL, beyond))
+    distance = F.coalesce("trip_distance_miles", F.when(reason == taxi.RULE_OUTLIER_DISTANCE, beyond))
+    judged = audit.select(
+        quality_result().alias("current_result"), "duplicate_rank", "total_amount",
+        first_true_rule(validity_rules(total, distance, trial)).alias("rejection_reason"))
+    return judged.groupBy("current_result", quality_result().alias("trial_result")).agg(
+        F.count(F.lit(1)).alias("row_count"), F.sum("total_amount").cast("decimal(22,2)").alias("total_amount"))

@@ -7,6 +7,9 @@ published tables use them), so they are kept verbatim.
 
 from __future__ import annotations
 
+from decimal import Decimal
+from typing import NamedTuple
+
 from pyspark.sql.types import (
     DoubleType,
     LongType,
@@ -113,6 +116,15 @@ MAX_DURATION_SECONDS = 86_400
 MAX_TOTAL = 1000
 MAX_DISTANCE = 500
 
+
+class Limits(NamedTuple):
+    """The greatest duration, total and distance that still pass the validity rules."""
+
+    seconds: int = MAX_DURATION_SECONDS
+    total: Decimal | int = MAX_TOTAL
+    miles: Decimal | int = MAX_DISTANCE
+
+
 # Quality results beside the rule labels.
 RESULT_DUPLICATE = "DUPLICADO_EXACTO"
 RESULT_VALID = "VALIDO"
