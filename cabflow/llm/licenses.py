@@ -9,6 +9,9 @@ both sides (position filter); what remains is compared exactly.
 
 Notices are often wrapped, so every run of as many words as the template has is
 compared too, across line breaks.
+
+Some notices differ in a word or two.  Where a line or run matches several such
+templates, only the one that it matches best counts.
 """
 
 from __future__ import annotations
@@ -88,18 +91,40 @@ def template_prefixes(templates: dict[str, str], order: list[str], containment:
     return rows
 
 
+def rival_templates(templates: dict[str, str], containment: float) -> dict[str, list[list[str]]]:
+    """For each template, the words of those so alike that one's notice may match the other."""
+    words = {label: _template_words(text) for label, text in templates.items()}
+
+    def alike(a: list[str], b: list[str]) -> bool:
+        return len(set(a) & set(b)) >= containment * min(len(a), len(b)) - 1e-9
+
+    return {label: [w for other, w in words.items() if other != label and alike(own, w)] for label, own in words.items()}
+
+
+def outdone(words: Column, common: Column) -> Column:
+    """Whether one of ``rivals`` has a larger share of its words in ``words`` than the template, or as large a share of more words."""
+    size = F.size("label_words")
+
+    def better(rival: Column) -> Column:
+        theirs = F.size(F.array_intersect(rival, words))
+        return (theirs * size > common * F.size(rival)) | ((theirs * size == common * F.size(rival)) & (theirs > common))
+
+    return F.exists("rivals", better)
+
+
 def matching_lines(documents: DataFrame, templates: dict[str, str] = TEMPLATES,
                    containment: float = CONTAINMENT, order: list[str] | None = None) -> DataFrame:
-    """Every line of ``documents`` (doc_id, text) that contains a template.
+    """Every line of ``documents`` (doc_id, text) that contains a template, and no similar one better.
 
     Columns: ``doc_id``, ``text_hash``, ``line_no`` (from 0), ``template``
     and ``score``, the share of the template's distinct words in the line.
     ``order`` is that of ``words_by_rarity``, if it is known.
     """
     order = order or words_by_rarity(documents, templates)
-    rows = template_prefixes(templates, order, containment)
+    rivals = rival_templates(templates, containment)
+    rows = [(*r, rivals[r[0]]) for r in template_prefixes(templates, order, containment)]
     prefixes = documents.sparkSession.createDataFrame(
-        rows, "template string, label_words array<string>, needed int, word string, position int")
+        rows, "template string, label_words array<string>, needed int, word string, position int, rivals array<array<string>>")
     first_words = F.array(*[F.lit(w) for w in sorted({r[3] for r in rows})])
     fewest = min((r[2] for r in rows), default=0)
     # A line's template words, rarest first; its other words can't match.
@@ -115,6 +140,7 @@ def matching_lines(documents: DataFrame, templates: dict[str, str] = TEMPLATES,
             .join(F.broadcast(prefixes), "word")  # bounded by the templates' words
             .where((F.size("held") >= F.col("needed")) & (left >= F.col("needed")))
             .withColumn("common", F.size(F.array_intersect("held", "label_words"))).where("common >= needed")
+            .where(~outdone(F.col("held"), F.col("common")))
             .select("doc_id", "text_hash", "line_no", "template", (F.col("common") / size).alias("score")).distinct())
 
 
@@ -126,12 +152,13 @@ def matching_windows(documents: DataFrame, templates: dict[str, str] = TEMPLATES
     largest share of the template's distinct words in one run; repeats occur.
     """
     order = order or words_by_rarity(documents, templates)
-    prefixes = template_prefixes(templates, order, containment)
-    rows = [(label, words, needed, [r[3] for r in prefixes if r[0] == label],
+    prefixes, rivals = template_prefixes(templates, order, containment), rival_templates(templates, containment)
+    rows = [(label, words, needed, rivals[label], [r[3] for r in prefixes if r[0] == label],
              len(re.findall(r"[0-9a-z]+", templates[label].lower())))
             for label, words, needed, _, position in prefixes if position == 0]
     notices = documents.sparkSession.createDataFrame(
-        rows, "template string, label_words array<string>, needed int, first_words array<string>, width int")
+        rows, "template string, label_words array<string>, needed int, rivals array<array<string>>, "
+              "first_words array<string>, width int")
     first_words = F.array(*[F.lit(w) for w in sorted({r[3] for r in prefixes})])
     texts = (documents.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("words"))
              .where(F.arrays_overlap("words", first_words))
@@ -143,9 +170,14 @@ def matching_windows(documents: DataFrame, templates: dict[str, str] = TEMPLATES
                       lambda i: F.array_contains(F.col("first_words"), F.get("words", i - 1)))
     around = F.transform(places, lambda i: F.slice(
         "words", F.greatest(i - width + 1, F.lit(1)), i + width - F.greatest(i - width + 1, F.lit(1))))
-    common = F.array_max(F.transform(F.sequence(F.lit(1), F.size("near")), lambda i: F.size(
-        F.array_intersect(F.col("label_words"), F.slice("near", i, width)))))
-    return (likely.select("doc_id", "text_hash", "template", "label_words", "needed", "width",
+
+    def common_words(i: Column) -> Column:
+        run = F.slice("near", i, width)
+        common = F.size(F.array_intersect(F.col("label_words"), run))
+        return F.when(common < F.col("needed"), 0).when(outdone(run, common), 0).otherwise(common)
+
+    common = F.array_max(F.transform(F.sequence(F.lit(1), F.size("near")), common_words))
+    return (likely.select("doc_id", "text_hash", "template", "label_words", "needed", "width", "rivals",
                           F.explode(around).alias("near"))
             .withColumn("common", common).where("common >= needed")
             .select("doc_id", "text_hash", "template", (F.col("common") / F.size("label_words")).alias("score")))

@@ -2,12 +2,13 @@
 
 import re
 import textwrap
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
 from cabflow.llm import jobs
 from cabflow.llm.language import fit_language, has_letter, predict_language
-from cabflow.llm.licenses import TEMPLATES, matching_lines, scan_licenses
+from cabflow.llm.licenses import TEMPLATES, matching_lines, matching_windows, scan_licenses
 from cabflow.llm.quality import drop_poor, fit_quality, score_quality
 
 
@@ -46,24 +47,36 @@ def test_licence_phrases(spark):
     assert got == {0: ([1, 5, 8, 11], ["cc-by-nc", "mit"]), 1: ([], []), 2: ([], []), 3: ([0], ["apache-2"])}
 
 
-def test_wrapped_notices(spark):
-    labels = ["mit", "apache-2", "bsd", "gpl", "lgpl"]
-    texts = ["Some code.\n" + textwrap.indent(textwrap.fill(TEMPLATES[x], 50), "# ") + "\nimport this" for x in labels]
-    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: r for r in scan_licenses(rows).collect()}
-    assert all(label in got[i].labels and got[i].score == 1 for i, label in enumerate(labels))
+def test_each_notice_gets_its_own_label(spark):
+    wrapped = {x: "Some code.\n" + textwrap.indent(textwrap.fill(t, 50), "# ") + "\nimport this" for x, t in TEMPLATES.items()}
+    both = TEMPLATES["cc-by-sa"] + " Pictures: " + TEMPLATES["cc-by"]
+    texts = [(x, t) for source in (TEMPLATES, wrapped) for x, t in source.items()] + [("cc-by,cc-by-sa", both)]
+    rows = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: (",".join(r.labels), r.score) for r in scan_licenses(rows).collect()}
+    assert got == {i: (x, 1.0) for i, (x, _) in enumerate(texts)}
+    assert scan_licenses(rows.limit(0)).count() == 0
+
+
+def best_templates(words):
+    """Templates of which ``words`` hold enough, without those that a similar template outdoes."""
+    sets = {label: set(re.findall("[0-9a-z]+", t.lower())) for label, t in TEMPLATES.items()}
+    rank = {label: (Fraction(len(words & t), len(t)), len(words & t)) for label, t in sets.items()}
+    return {a for a, t in sets.items() if rank[a][0] >= Fraction(4, 5) and not any(
+        rank[b] > rank[a] for b, u in sets.items() if 5 * len(t & u) >= 4 * min(len(t), len(u)))}
 
 
-def test_notice_lines_equal_search(spark, odd_documents):
-    distinct = lambda t: set(re.findall("[0-9a-z]+", t.lower()))
+def test_notices_equal_search(spark, odd_documents):
     lines = []
     for text in TEMPLATES.values():
         parts = text.split()
         lines += [text, " ".join(parts[2:]), " ".join(parts[::2]), f"Note: {text.upper()} and more"]
     rows = [(i, "\n".join(lines[i:i + 3])) for i in range(0, len(lines), 3)]
-    got = {(r.doc_id, r.line_no, r.template) for r in matching_lines(
-        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    want = {(i, n, label) for i, text in rows for n, line in enumerate(text.split("\n")) for label, t in TEMPLATES.items()
-            if len(distinct(line) & distinct(t)) >= 0.8 * len(distinct(t))}
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    tokens = lambda t: re.findall("[0-9a-z]+", t.lower())
+    got = {(r.doc_id, r.line_no, r.template) for r in matching_lines(documents).collect()}
+    want = {(i, n, label) for i, text in rows for n, line in enumerate(text.split("\n")) for label in best_templates(set(tokens(line)))}
     assert got == want and len(want) > len(TEMPLATES)
+    runs = {(i, label) for i, text in rows for label, t in TEMPLATES.items() for at in range(len(tokens(text)))
+            if label in best_templates(set(tokens(text)[at:at + len(tokens(t))]))}
+    assert {(r.doc_id, r.template) for r in matching_windows(documents).collect()} == runs
     assert scan_licenses(odd_documents).count() == odd_documents.count()
