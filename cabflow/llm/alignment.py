@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.llm.encoding import TextEncoder, WordMemo, in_slices
+from cabflow.llm.encoding import TextEncoder, WordMemo, free_memory, in_slices
 from cabflow.llm.storage import written
 
 # Bytes of a text that one fragment covers, and fragments that a task of the tree joins.
@@ -98,6 +98,13 @@ def worker_pair(vocabulary: str, pieces: bytes) -> TokenPair:
     return TokenPair(vocabulary, pieces)
 
 
+def forget_tokenizers() -> None:
+    """Free this worker's tokenizers before a task that only reads ids."""
+    if worker_pair.cache_info().currsize:
+        worker_pair.cache_clear()
+        free_memory()
+
+
 def common_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For the tokens of either, whether one of the other ends in the same place; places ascend."""
     marks = []
@@ -267,6 +274,7 @@ def linked_pairs(groups: DataFrame) -> DataFrame:
     """How often tokens ``a`` and ``b`` end together, over all texts; ``pair`` is a * 2^32 + b."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_tokenizers()
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 found = [_read(batch, i) for i in range(start, min(start + 512, batch.num_rows))]
@@ -308,6 +316,7 @@ def alignment_report(groups: DataFrame) -> DataFrame:
         return memoryview(names.take(pa.array(codes)).buffers()[2])[:-1]
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_tokenizers()
         pairs, times, best = shared.value
         names, shift, total, before, out = None, 0, None, None, []
         for batch in batches:

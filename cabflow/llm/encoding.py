@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import json
 import os
 import re
@@ -155,3 +157,12 @@ def in_slices(texts: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, pa.Ar
         yield first, texts.slice(first, last - first)
         first = last
     pa.default_memory_pool().release_unused()  # workers that wait for a task keep what they hold
+
+
+def free_memory() -> None:
+    """Give what this Python worker no longer refers to back to the system, as Spark keeps workers for later stages."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries need it
+    if trim:
+        trim(0)
