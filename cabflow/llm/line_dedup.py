@@ -270,12 +270,24 @@ def texts_of(documents: DataFrame, wanted: DataFrame, min_chars: int = MIN_CHARS
     return found.join(wanted, "line", "left_semi").dropDuplicates(["line"])
 
 
-@lru_cache(maxsize=1024)
-def shingles_of(line: str) -> frozenset[str]:
-    """A line's set of character shingles; a line meets several others in a row."""
+def _shingles(line: str) -> frozenset[str]:
     return frozenset(line[i:i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1)))
 
 
+# A line meets several others in a row.  Its set takes about 100 bytes a character.
+_of_short, _of_long = lru_cache(maxsize=512)(_shingles), lru_cache(maxsize=4)(_shingles)
+
+
+def shingles_of(line: str) -> frozenset[str]:
+    """A line's set of character shingles."""
+    return _of_short(line) if len(line) <= 512 else _of_long(line)
+
+
+def forget_shingles() -> None:
+    _of_short.cache_clear()
+    _of_long.cache_clear()
+
+
 def reaches(a: str, b: str, similarity: float) -> bool:
     """Whether the exact similarity of two lines' sets of character shingles is at least ``similarity``."""
     x, y = sorted((shingles_of(a), shingles_of(b)), key=len)
@@ -292,6 +304,7 @@ def similar_lines(texts: DataFrame, pairs: DataFrame, similarity: float = SIMILA
         for batch in batches:
             near = [reaches(x, y, similarity) for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist())]
             yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+        forget_shingles()
 
     both = (pairs.join(texts.select(F.col("line").alias("a"), F.col("content").alias("x")), "a")
             .join(texts.select(F.col("line").alias("b"), F.col("content").alias("y")), "b"))
