@@ -5,9 +5,10 @@ summary and the revenue report depend on duplicate ranking across all files,
 where a later load can demote a row counted earlier.  ``AuditState`` keeps,
 per trip key, only the best-ranked copy seen so far, and per micro-batch
 turns the changes of best copy into signed deltas of the report counters.
-Each batch reads the state written by the previous batch and writes the next
-state to the other of two slots, so a replayed batch recomputes the same
-result (exactly once) and a restart resumes from the checkpoint.
+A batch writes only its new best copies, to a partition of its own, and reads
+those of the batches before.  The small counters go to the other of two slots.
+So a replayed batch recomputes the same result (exactly once) and a restart
+resumes from the checkpoint.
 """
 
 from __future__ import annotations
@@ -102,12 +103,19 @@ def _rank_order() -> F.Column:
     )
 
 
+def _best_copies(rows: DataFrame) -> DataFrame:
+    """The best-ranked row per trip key (map-side combined, so hot keys stay cheap)."""
+    others = F.struct(*[c for c in rows.columns if c != "trip_id"])
+    return rows.groupBy("trip_id").agg(F.min_by(others, F.col(_ORDER)).alias("b")).select("trip_id", "b.*")
+
+
 class AuditState:
     """Incremental duplicate ranking and the counters that depend on it.
 
-    State (one row per trip key): the best copy's sort key, source period,
-    rejection reason, and what it contributes to the revenue report
-    (pickup date key, payment type, total).  Counters: rows per
+    State (a row for each time a trip key got a better copy, partitioned by
+    batch): the copy's sort key, source period, rejection reason, and what it
+    contributes to the revenue report (pickup date key, payment type, total).
+    It never has more rows than came in.  Counters: rows per
     (source period, quality result), and trips and revenue per
     (pickup date key, payment type) of valid best copies.
     """
@@ -127,6 +135,14 @@ class AuditState:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(path)
 
+    def _best_before(self, batch_id: int) -> DataFrame:
+        """The best copy of every trip key in the batches before ``batch_id``."""
+        path = f"{self.root}/state"
+        if batch_id == 0 or not table_exists(self.spark, path):
+            return self.spark.createDataFrame([], self.STATE_SCHEMA)
+        log = self.spark.read.schema(f"{self.STATE_SCHEMA}, batch long").parquet(path).where(F.col("batch") < batch_id)
+        return _best_copies(log.drop("batch"))
+
     STATE_SCHEMA = ("trip_id string, best_order struct<neg_loaded:bigint,row:bigint,file:string>, "
                     "source_period date, rejection_reason string, pickup_date_key int, payment_type_id int, "
                     "total_amount decimal(12,2)")
@@ -144,13 +160,13 @@ class AuditState:
             "source_period",
             F.coalesce(F.col("rejection_reason"), F.lit(taxi.RESULT_DUPLICATE)).alias("quality_result"),
         ).agg(F.count(F.lit(1)).alias("row_count"))
-        # Best copy per trip within the batch (map-side combined, so hot keys stay cheap).
-        batch_best = rows.groupBy("trip_id").agg(F.min_by(F.struct(*[c for c in rows.columns if c != "trip_id"]),
-                                                          F.col(_ORDER)).alias("b")).select("trip_id", "b.*")
-        state = self._read("state", batch_id, self.STATE_SCHEMA)
+        state = self._best_before(batch_id)
         old = state.select(*[F.col(c).alias(f"old_{c}") for c in state.columns])
-        joined = batch_best.join(old, F.col("trip_id") == F.col("old_trip_id"), "left")
-        wins = joined.where(F.col("old_trip_id").isNull() | (F.col(_ORDER) < F.col(f"old_{_ORDER}")))
+        joined = _best_copies(rows).join(old, F.col("trip_id") == F.col("old_trip_id"), "left")
+        found = joined.where(F.col("old_trip_id").isNull() | (F.col(_ORDER) < F.col(f"old_{_ORDER}")))
+        own = f"{self.root}/state/batch={batch_id}"
+        found.write.mode("overwrite").parquet(own)
+        wins = self.spark.read.schema(found.schema).parquet(own)
         old_valid = F.col("old_trip_id").isNotNull() & F.col("old_rejection_reason").isNull()
         new_valid = F.col("rejection_reason").isNull()
         def q_delta(period, result, sign, when):
@@ -187,10 +203,7 @@ class AuditState:
         revenue = revenue.groupBy("pickup_date_key", "payment_type_id").agg(
             F.sum("trips").cast("long").alias("trips"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
             F.sum("revenue_rows").cast("long").alias("revenue_rows")).where(F.col("trips") != 0)
-        new_state = state.join(wins.select("trip_id"), "trip_id", "left_anti").unionByName(
-            wins.select(*state.columns))
 
-        new_state.write.mode("overwrite").parquet(self._slot("state", batch_id))
         quality.write.mode("overwrite").parquet(self._slot("quality", batch_id))
         revenue.write.mode("overwrite").parquet(self._slot("revenue", batch_id))
         self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite") \

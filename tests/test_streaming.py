@@ -65,6 +65,24 @@ def test_audit_state_revises_earlier_counts_like_the_batch_summary(spark, small_
     assert isinstance(AuditState(spark, root).last_batch(), int)
 
 
+def test_a_batch_leaves_the_state_of_earlier_ones_and_can_be_repeated(spark):
+    later = LOADED + dt.timedelta(days=1)
+    first = raw_frame(spark, [base_row(source_row_number=i, passenger_count=i) for i in (1, 2)])
+    second = raw_frame(spark, [base_row(source_row_number=1, loaded_at=later, source_file="yellow_tripdata_2025-08.parquet")])
+    root = _tmp() + "/state"
+    state = AuditState(spark, root)
+    state.process(first, 0)
+    files = {f: os.stat(f"{root}/state/batch=0/{f}").st_mtime_ns for f in os.listdir(f"{root}/state/batch=0")}
+    state.process(second, 1)
+    once = sorted(map(tuple, state.quality_summary().collect()))
+    state.process(second, 1)  # as after a stop before the batch was committed
+    assert sorted(map(tuple, state.quality_summary().collect())) == once
+    assert files == {f: os.stat(f"{root}/state/batch=0/{f}").st_mtime_ns for f in os.listdir(f"{root}/state/batch=0")}
+    assert spark.read.parquet(f"{root}/state/batch=1").count() == 1
+    batch = silver.quality_summary(silver.silver_audit(first.unionByName(second)))
+    assert once == sorted(map(tuple, batch.collect()))
+
+
 def test_load_summary_stream_matches_batch_after_restart(spark):
     from cabflow.plans.profiles import load_summary
     from cabflow.streaming.summaries import run_stream_load_summary
