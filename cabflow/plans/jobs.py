@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.plans import bronze, gold, ingest, profiles, quality, reports, silver, taxi
+from cabflow.plans import bronze, gold, ingest, profiles, quality, reports, silver, sketches, taxi
 from cabflow.plans.layers import Layers
 from cabflow.session import run_folder
 
@@ -356,6 +356,17 @@ def approx_distinct_trips_by_month(spark: SparkSession, folder: str) -> DataFram
     return profiles.approx_distinct_trips_by_month(Layers(spark, folder).audit)
 
 
+def quarterly_trip_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct trips and tail percentiles per quarter of files, from sketches stored per file.
+
+    Files are sketched as first loaded; after the re-deliveries only the files they replace are read again.
+    """
+    layers, target = Layers(spark, folder), run_folder(spark, "file-sketches")
+    sketches.refresh_sketches(layers.raw, target)
+    sketches.refresh_sketches(ingest.apply_reloads(layers.raw, layers.tables.trip_reloads), target)
+    return sketches.profile_files(sketches.read_sketches(spark, target), sketches.quarter_of_file().alias("quarter"))
+
+
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """One labelled row count per layer table, lookup and dimension."""
     layers = Layers(spark, folder)
