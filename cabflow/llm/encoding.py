@@ -107,6 +107,10 @@ class TextEncoder:
         )
         if self.by_word:
             self.separator, self.separator_id = special[0]["content"], special[0]["id"]
+            # A byte-level token has one character for each byte.
+            names = self.whole.get_vocab(with_added_tokens=True)
+            self.sizes = np.zeros(max(names.values()) + 1, np.int64)
+            self.sizes[list(names.values())] = list(map(len, names))
             self.known, self.parts = WordMemo(self._learn), {}
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
@@ -124,21 +128,43 @@ class TextEncoder:
         return np.array(self.whole.encode(text, add_special_tokens=False).ids, self.dtype)
 
     def _learn(self, words: list[str]) -> list[bytes]:
-        """Encode the parts of words that are new too in one call, kept apart by a special token."""
+        """Encode the parts of words that are new too, many in one call."""
         parts = list(map(_PARTS.findall, words))
         if len(self.parts) > MEMO_PARTS:
             self.parts.clear()
-        new = list(set(chain.from_iterable(parts)).difference(self.parts))
-        step = self.dtype.itemsize
+        new = set(chain.from_iterable(parts)).difference(self.parts)
+        spaced = [part for part in new if part[0] == " " and not part.isspace()]
+        for some in (spaced[i:i + CALL_PARTS] for i in range(0, len(spaced), CALL_PARTS)):
+            self._learn_spaced(some)
+        others = list(new.difference(self.parts))
+        for some in (others[i:i + CALL_PARTS] for i in range(0, len(others), CALL_PARTS)):
+            self._learn_separated(some)
+        return [b"".join(map(self.parts.__getitem__, own)) for own in parts]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.whole.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+
+    def _learn_spaced(self, parts: list[str]) -> None:
+        """Parts that begin with a space start a new token wherever they stand; the tokens' sizes tell where they end."""
+        ids = self._ids("".join(parts))
+        ends = np.cumsum(pc.binary_length(pa.array(parts, pa.large_string())).to_numpy())
+        token_ends = np.cumsum(self.sizes[ids])
+        at = np.searchsorted(token_ends, ends)
+        if token_ends[-1] == ends[-1] and (token_ends[at] == ends).all():  # else they are learned apart
+            self._remember(parts, ids, at + 1, 0)
+
+    def _learn_separated(self, parts: list[str]) -> None:
+        """Any parts, kept apart by a special token."""
         self.whole.encode_special_tokens = False
-        for first in range(0, len(new), CALL_PARTS):
-            some = new[first:first + CALL_PARTS]
-            ids = np.array(self.whole.encode_batch_fast([self.separator.join(some)], add_special_tokens=False)[0].ids, self.dtype)
-            ends = (np.append(np.flatnonzero(ids == self.separator_id), len(ids)) * step).tolist()
-            raw = ids.tobytes()
-            self.parts.update((part, raw[start:end]) for part, start, end in zip(some, [0, *(e + step for e in ends)], ends))
+        ids = self._ids(self.separator.join(parts))
         self.whole.encode_special_tokens = True
-        return [b"".join(map(self.parts.__getitem__, own)) for own in parts]
+        self._remember(parts, ids, np.append(np.flatnonzero(ids == self.separator_id), len(ids)), 1)
+
+    def _remember(self, parts: list[str], ids: np.ndarray, ends: np.ndarray, between: int) -> None:
+        """Keep the ids of ``parts``, which end at ``ends`` and have ``between`` ids between them."""
+        step, raw = self.dtype.itemsize, ids.tobytes()
+        starts = [0, *((ends[:-1] + between) * step).tolist()]
+        self.parts.update((part, raw[start:end]) for part, start, end in zip(parts, starts, (ends * step).tolist()))
 
 
 @lru_cache(maxsize=1)
