@@ -74,7 +74,8 @@ def near_fingerprints(prints: DataFrame) -> DataFrame:
     looks = (cells.select(F.col("fingerprint").alias("b"), "half", "cell", steps.alias("step"))
              .select("b", "half", (F.col("cell") + F.col("step")).alias("cell"), "step"))
     a, b = F.col("a"), F.col("b")
-    return (cells.withColumnRenamed("fingerprint", "a").join(looks, ["half", "cell"])
+    # Spark sizes the looks as if each fingerprint had one, and would broadcast them all.
+    return (cells.withColumnRenamed("fingerprint", "a").join(looks.hint("merge"), ["half", "cell"])
             .where(((F.col("step") > 0) | (a < b)) & (F.bit_count(a.bitwiseXOR(b)) <= MAX_DISTANCE))
             .select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct())
 

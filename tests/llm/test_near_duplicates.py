@@ -55,6 +55,13 @@ def test_near_fingerprints_equal_all_pairs(spark):
     assert got == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2**64).bit_count() <= 3}
 
 
+def test_looks_are_not_broadcast(spark, tmp_path, capsys):
+    spark.range(2000).selectExpr("xxhash64(id) as fingerprint").write.parquet(f"{tmp_path}/prints")
+    near_fingerprints(spark.read.parquet(f"{tmp_path}/prints")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_documents(spark, odd_documents, no_documents):
     got = near_duplicates(odd_documents).collect()
     assert len(got) == odd_documents.count()
