@@ -146,8 +146,11 @@ def calendar_range(trips: DataFrame) -> tuple[str, str]:
 
 
 def write_fact(fact: DataFrame, target: str) -> None:
-    """Write ``fact`` partitioned by source period, in files of even size and few per period."""
-    fact.hint("rebalance", "source_period").write.partitionBy("source_period").parquet(target)
+    """Write ``fact`` partitioned by source period.
+
+    Rows aren't shuffled for it: each task writes one file for every period it holds.
+    """
+    fact.write.option("compression", "zstd").partitionBy("source_period").parquet(target)
 
 
 def row_hash() -> Column:

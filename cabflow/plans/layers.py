@@ -1,8 +1,8 @@
 """Composing the layers from a folder of tables.
 
 ``Layers`` builds each table from the tables folder and keeps the DataFrame
-objects, so one job uses one plan per table.  The Silver audit, the one table
-that needs a wide shuffle, is written once per snapshot of the RAW files
+objects, so one job uses one plan per table.  The Silver audit, which ranks
+trips across all files, is written once per snapshot of the RAW files
 (their paths, sizes and modification times) into the cluster's shared folder
 and read back by every later job in the session; a changed RAW table gets a
 new snapshot and is rebuilt.
@@ -48,7 +48,7 @@ def written_once(spark: SparkSession, name: str, source_path: str, build, write=
         if path is None:
             df = build()
             path = run_folder(spark, name)
-            (write or (lambda rows, to: rows.write.parquet(to)))(df, path)
+            (write or (lambda rows, to: rows.write.option("compression", "zstd").parquet(to)))(df, path)
             schema = df.schema
             _WRITTEN[key] = path, schema
     return spark.read.schema(schema).parquet(path).select(*schema.names)

@@ -54,6 +54,21 @@ def test_audit_ranks_a_hot_trip_like_brute_force(spark):
     assert got == expected
 
 
+def test_only_rows_that_may_have_copies_are_ranked(spark):
+    from cabflow.plans import silver
+    from tests.trips import base_row, raw_frame
+
+    rows = [base_row(pulocationid=i, source_row_number=i) for i in range(1, 501)]
+    rows += [base_row(pulocationid=i, source_row_number=1000 + i) for i in range(1, 21)]
+    rows += [base_row(pulocationid=None, tpep_pickup_datetime=None, source_row_number=2000 + i) for i in range(3)]
+    raw = raw_frame(spark, rows)
+    marked = {r.source_row_number for r in silver.mark_copies(raw).where("may_repeat").collect()}
+    copied = {*range(1, 21), *range(1001, 1021), *range(2000, 2003)}
+    assert copied <= marked and len(marked - copied) < 5
+    ranks = {r.source_row_number: r.duplicate_rank for r in silver.silver_audit(raw).collect()}
+    assert ranks == {i: 1 for i in range(1, 501)} | {1000 + i: 2 for i in range(1, 21)} | {2000 + i: i + 1 for i in range(3)}
+
+
 def test_nulls_are_numbered_like_a_plain_window(spark):
     rows = [(k, load, pos, i) for i, (k, load, pos) in enumerate(
         [("a", 1, 5), ("a", None, 3), ("a", 1, None), (None, 2, 1), (None, 2, None), ("a", 2, 9),
