@@ -75,8 +75,7 @@ def to_fixed(c: ColumnOrName, precision: int, scale: int = 2, too_large_is_null:
     if too_large_is_null:
         return fixed
     message = F.concat(F.lit(f"does not fit decimal({precision},{scale}): "), value.cast("string"))
-    return F.when(value.isNotNull() & fixed.isNull(), F.raise_error(message).cast(f"decimal({precision},{scale})")) \
-        .otherwise(fixed)
+    return F.coalesce(fixed, F.when(value.isNotNull(), F.raise_error(message).cast(f"decimal({precision},{scale})")))
 
 
 def fill_default(c: ColumnOrName, value) -> Column:

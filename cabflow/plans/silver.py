@@ -60,14 +60,23 @@ def standardize_trips(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     hashes the 21 raw values (reused if already present).  ``keep`` names
     extra input columns carried through unchanged.
     """
+    # In one array, because the code Spark generates for a column each is too long for the JVM to compile.
+    checked = [name for name, _ in taxi.AMOUNT_COLUMNS if name != "total_amount"]
+    raw = raw.withColumns({
+        "trip_id": F.col("trip_id") if "trip_id" in raw.columns else trip_key(),
+        "__amounts": F.transform(F.array(*checked), lambda value: to_fixed(value, 12, 2)),
+    })
     amounts = []
     for raw_name, silver_name in taxi.AMOUNT_COLUMNS:
-        value = to_fixed(raw_name, 12, 2, too_large_is_null=raw_name == "total_amount")
+        if raw_name == "total_amount":
+            value = to_fixed(raw_name, 12, 2, too_large_is_null=True)
+        else:
+            value = F.col("__amounts")[checked.index(raw_name)]
         if raw_name in taxi.ZERO_WHEN_MISSING:
             value = fill_default(value, 0).cast("decimal(12,2)")
         amounts.append(value.alias(silver_name))
     by_name = {
-        "trip_id": F.col("trip_id") if "trip_id" in raw.columns else trip_key(),
+        "trip_id": F.col("trip_id"),
         "vendor_id": conform_code("vendorid", taxi.UNKNOWN_VENDOR, allowed=taxi.VENDOR_CODES),
         "rate_code_id": conform_code("ratecodeid", taxi.UNKNOWN_RATE, allowed=taxi.RATE_CODES),
         "payment_type_id": conform_code("payment_type", taxi.UNKNOWN_PAYMENT,
@@ -210,11 +219,15 @@ def silver_trips(audit: DataFrame) -> DataFrame:
 def best_valid_trips(audit: DataFrame) -> DataFrame:
     """Clean trips where a valid copy outranks its rejected copies: the best-ranked valid copy of each trip.
 
-    Spark keeps only the first row of each trip before the shuffle as well,
-    so copies of a hot trip don't meet in one task.
+    A valid row of rank 1 is its trip's best.  Only lower-ranked copies of
+    trips whose first row is rejected are compared.
     """
+    valid = F.col("rejection_reason").isNull()
+    rejected = audit.where(~valid & (F.col("duplicate_rank") == 1)).select("trip_id")
     first = F.row_number().over(Window.partitionBy("trip_id").orderBy("duplicate_rank"))
-    return audit.where("rejection_reason is null").withColumn("__n", first).where("__n = 1").select(*SILVER_COLUMNS)
+    promoted = (audit.where(valid & (F.col("duplicate_rank") > 1)).join(rejected, "trip_id", "left_semi")
+                .withColumn("__n", first).where("__n = 1"))
+    return silver_trips(audit).unionByName(promoted.select(*SILVER_COLUMNS))
 
 
 def quality_result() -> Column:

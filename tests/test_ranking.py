@@ -77,3 +77,27 @@ def test_nulls_are_numbered_like_a_plain_window(spark):
     got = row_number_within(df, ["key"], [("load", False)], "pos", ["id"], output="rn", bucket_rows=2)
     plain = df.withColumn("rn", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("load"), "pos", "id")))
     assert sorted((r.id, r.rn) for r in got.collect()) == sorted((r.id, r.rn) for r in plain.collect())
+
+
+def test_code_that_judges_trips_is_short_enough_to_compile(spark, capsys):
+    import re
+
+    from cabflow.plans import silver
+    from tests.trips import base_row, raw_frame
+
+    silver.judge_trips(raw_frame(spark, [base_row()])).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM only interprets longer methods
+
+
+def test_valid_copies_without_a_valid_first_row_are_promoted(spark):
+    from cabflow.plans import silver
+
+    # trip, rank, reason; made up for the test
+    rows = [("a", 1, None), ("a", 2, None), ("b", 1, "X"), ("b", 2, "X"), ("b", 3, None), ("b", 4, None), ("c", 1, "X"), ("d", 1, None)]
+    audit = spark.createDataFrame(rows, "trip_id string, duplicate_rank int, rejection_reason string")
+    audit = audit.select("*", *[F.lit(None).cast("string").alias(c) for c in silver.AUDIT_COLUMNS
+                                if c not in audit.columns and c != "source_row_number"],
+                         F.col("duplicate_rank").alias("source_row_number"))
+    got = silver.best_valid_trips(audit.withColumn("source_file", F.col("duplicate_rank").cast("string")))
+    assert sorted((r.trip_id, r.source_file) for r in got.collect()) == [("a", "1"), ("b", "3"), ("d", "1")]
