@@ -8,6 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Words of 64 bits in a filter of hashes.  Its size doesn't grow with the rows.
+FILTER_WORDS = 1 << 18
+
 
 @dataclass(frozen=True)
 class Role:
@@ -80,3 +83,22 @@ def paired_off(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     for k in keys:
         complete = complete & F.col(k).isNotNull()
     return counted.withColumn("pairs", F.when(complete, F.least("left_rows", "right_rows")).otherwise(0))
+
+
+def with_listed(rows: DataFrame, value: Column, hashes: DataFrame, output: str) -> DataFrame:
+    """``rows`` with ``output``: true where ``value``, a hash, is in ``hashes`` (one column), and for few other rows.
+
+    The hashes set bits in a filter, which is small enough to broadcast, so
+    the rows stay where they are.
+    """
+    def place(h: Column) -> tuple[Column, Column]:
+        return F.pmod(h, F.lit(FILTER_WORDS)), F.shiftrightunsigned(h, 58).cast("int")
+
+    word, bit = place(F.col(hashes.columns[0]))
+    words = (hashes.select(word.alias("__word"), bit.alias("__bit"))
+             .groupBy("__word").agg(F.expr("bit_or(shiftleft(1L, __bit))").alias("__bits")))
+    word, bit = place(F.col("__hash"))
+    return (rows.withColumn("__hash", value).withColumns({"__word": word, "__bit": bit})
+            .join(F.broadcast(words), "__word", "left")
+            .withColumn(output, F.coalesce(F.getbit("__bits", "__bit") == 1, F.lit(False)))
+            .drop("__hash", "__word", "__bit", "__bits"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cabflow.functions import date_key, whole_units_between
 from cabflow.functions.numeric import div_half_up
 from cabflow.operators.dimensions import calendar_dimension, hour_dimension
+from cabflow.operators.joins import with_listed
 from cabflow.plans import taxi
 from cabflow.session import run_folder
 from cabflow.sources.sinks import clear_partition, replace_partitions
@@ -158,10 +159,32 @@ def row_hash() -> Column:
     return F.xxhash64(*FACT_COLUMNS, *[F.col(c).isNull() for c in FACT_COLUMNS])
 
 
+def sum_prints(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """Per ``source_period`` of ``rows``, their number (``n``) and the sum of the hashes ``value`` as the struct ``name``."""
+    return rows.groupBy("source_period").agg(F.struct(
+        F.count(F.lit(1)).alias("n"), F.sum(value.cast("decimal(38,0)")).alias("hashes")).alias(name))
+
+
 def period_prints(fact: DataFrame, name: str) -> DataFrame:
-    """Per ``source_period`` of ``fact``, the number of rows (``n``) and the sum of their hashes as the struct ``name``."""
-    return fact.groupBy("source_period").agg(F.struct(
-        F.count(F.lit(1)).alias("n"), F.sum(row_hash().cast("decimal(38,0)")).alias("hashes")).alias(name))
+    """``sum_prints`` of whole fact rows."""
+    return sum_prints(fact, row_hash(), name)
+
+
+def remaining_trips(stored: DataFrame, gone: DataFrame, periods: Collection[dt.date | None]) -> DataFrame:
+    """Rows of ``stored`` in ``periods`` whose trip isn't in ``gone`` (source_period, trip_key).
+
+    A period that loses all of its rows isn't read.  In the others only rows
+    that may be gone are shuffled.
+    """
+    def sizes(rows: DataFrame) -> dict:  # a row per month
+        return {r.source_period: r["count"] for r in rows.groupBy("source_period").count().collect()}
+
+    held, lost = sizes(stored), sizes(gone)
+    partly = [p for p in periods if held.get(p, 0) > lost.get(p, 0)]
+    gone, key = gone.where(in_periods(partly)), F.xxhash64("trip_key")
+    marked = with_listed(stored.where(in_periods(partly)), key, gone.select(key.alias("hash")), "may_be_gone")
+    checked = marked.where("may_be_gone").join(gone.select("trip_key").distinct(), "trip_key", "left_anti")
+    return marked.where("not may_be_gone").unionByName(checked).select(*stored.columns)
 
 
 def in_periods(periods: Collection[dt.date | None]) -> Column:
@@ -198,11 +221,15 @@ def refresh_fact(fact: DataFrame, target: str, keys: DataFrame | None = None) ->
 
     new = staged(fact, "staged-fact")
     old = spark.read.schema(fact.schema).parquet(target).select(*FACT_COLUMNS)
-    replaced, rest = old, None
+    prints = period_prints(old, "before") if keys is None else None
     if keys is not None:
-        same = F.col("trip_key") == F.col("trip_id")
-        replaced, rest = old.join(keys, same, "left_semi"), old.join(keys, same, "left_anti")
-    before = period_prints(replaced, "before").withColumnRenamed("source_period", "old_period")
+        # Narrow rows find the trips to replace; whole rows are shuffled only where some of a period's trips stay.
+        gone = run_folder(spark, "replaced-trips")
+        (old.select("source_period", "trip_key", row_hash().alias("hash"))
+         .join(keys, F.col("trip_key") == F.col("trip_id"), "left_semi").write.parquet(gone))
+        gone = spark.read.schema("source_period date, trip_key string, hash long").parquet(gone)
+        prints = sum_prints(gone, F.col("hash"), "before")
+    before = prints.withColumnRenamed("source_period", "old_period")
     changed = [r.period for r in period_prints(new, "after")
                .join(before, F.col("source_period").eqNullSafe(F.col("old_period")), "full")
                .where(~F.col("before").eqNullSafe(F.col("after")))
@@ -210,8 +237,8 @@ def refresh_fact(fact: DataFrame, target: str, keys: DataFrame | None = None) ->
     if not changed:
         return 0
     rows = new.where(in_periods(changed))
-    if rest is not None:
-        rows = staged(rows.unionByName(rest.where(in_periods(changed))), "staged-periods")
+    if keys is not None:
+        rows = staged(rows.unionByName(remaining_trips(old, gone, changed)), "staged-periods")
     replace_periods(rows, target, changed)
     return len(changed)
 

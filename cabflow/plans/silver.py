@@ -26,6 +26,7 @@ from cabflow.functions import (
 )
 from cabflow.functions.timeparts import month_index
 from cabflow.operators.classify import first_true_rule
+from cabflow.operators.joins import with_listed
 from cabflow.operators.ranking import row_number_within
 from cabflow.plans import taxi
 
@@ -41,9 +42,6 @@ STANDARD_COLUMNS = [
 AUDIT_COLUMNS = STANDARD_COLUMNS + ["rejection_reason", "duplicate_rank"]
 SILVER_COLUMNS = [c for c in STANDARD_COLUMNS if c != "source_row_number"]
 
-# Words of 64 bits in the filter that finds trips with copies.  Its size doesn't grow with the rows.
-FILTER_WORDS = 1 << 18
-
 
 def trip_key() -> Column:
     """MD5 key of the 21 raw values (NULL as ``_null_``, -0.0 as 0.0)."""
@@ -152,19 +150,11 @@ def rank_duplicates(df: DataFrame, valid_first: bool = False, output: str = "dup
 def mark_copies(raw: DataFrame) -> DataFrame:
     """``raw`` with ``may_repeat``, which is true for every row whose trip occurs more than once, and for few others.
 
-    Copies of a trip agree in their codes and pickup time.  Hashes of these
-    that occur more than once set bits in a filter, which is small enough to
-    broadcast, so the rows themselves stay where they are.
+    Copies of a trip agree in their codes and pickup time.
     """
     shared = F.xxhash64("tpep_pickup_datetime", *[c for c, kind in taxi.RAW_FIELDS if isinstance(kind, LongType)])
-    word, bit = F.pmod("__hash", F.lit(FILTER_WORDS)), F.expr("cast(shiftrightunsigned(__hash, 58) as int)")
-    repeated = raw.select(shared.alias("__hash")).groupBy("__hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    words = (repeated.select(word.alias("__word"), bit.alias("__bit"))
-             .groupBy("__word").agg(F.expr("bit_or(shiftleft(1L, __bit))").alias("__bits")))
-    return (raw.withColumn("__hash", shared).withColumns({"__word": word, "__bit": bit})
-            .join(F.broadcast(words), "__word", "left")
-            .withColumn("may_repeat", F.coalesce(F.getbit("__bits", "__bit") == 1, F.lit(False)))
-            .drop("__hash", "__word", "__bit", "__bits"))
+    repeated = raw.select(shared.alias("hash")).groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return with_listed(raw, shared, repeated.select("hash"), "may_repeat")
 
 
 def silver_audit(raw: DataFrame, valid_first: bool = False) -> DataFrame:
@@ -206,7 +196,12 @@ def reranked_trips(raw: DataFrame, audit: DataFrame, files: list[str]) -> tuple[
     fresh = judge_trips(raw.where(touched))
     keys = audit.where(touched).select("trip_id").unionByName(fresh.select("trip_id")).distinct()
     judged = [c for c in AUDIT_COLUMNS if c != "duplicate_rank"]
-    copies = audit.where(~touched).join(keys, "trip_id", "left_semi").select(*judged).unionByName(fresh.select(*judged))
+    # Only rows of other files that may share a key are shuffled whole.
+    key = F.xxhash64("trip_id")
+    sides = (audit.select(key.alias("hash"), touched.alias("own")).unionByName(fresh.select(key.alias("hash"), F.lit(True).alias("own")))
+             .groupBy("hash").agg(F.bool_or("own").alias("own"), F.bool_or(~F.col("own")).alias("other")))
+    others = with_listed(audit.where(~touched), key, sides.where("own and other").select("hash"), "may_share").where("may_share")
+    copies = others.join(keys, "trip_id", "left_semi").select(*judged).unionByName(fresh.select(*judged))
     return keys, rank_duplicates(copies).select(*AUDIT_COLUMNS)
 
 

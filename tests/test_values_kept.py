@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabflow.functions import surrogate_key
+from cabflow.operators import joins
 from cabflow.plans import gold, ingest, jobs, layers, reports, silver, taxi
 from cabflow.plans.tables import TaxiTables
 from cabflow.session import run_folder
@@ -121,6 +122,18 @@ def test_refresh_ranks_only_trips_of_changed_files(spark):
         audit = silver.silver_audit(now)
 
 
+def test_remaining_trips_are_those_not_replaced(spark):
+    """Whole periods, parts of periods and trips without a period can be replaced; few staying rows are looked up."""
+    days = [dt.date(2025, 7, 1), dt.date(2025, 8, 1), None]
+    rows = [(d, f"{i}-{n}") for i, d in enumerate(days) for n in range(300)]
+    gone = [r for r in rows if r[0] == days[0] or r[1].endswith("7")]
+    stored, lost = (spark.createDataFrame(x, "source_period date, trip_key string") for x in (rows, gone))
+    got = [tuple(r) for r in gold.remaining_trips(stored, lost, days).collect()]
+    assert sorted(got, key=str) == sorted(set(rows) - set(gone), key=str)
+    marked = joins.with_listed(stored, F.xxhash64("trip_key"), lost.select(F.xxhash64("trip_key")), "listed").where("listed")
+    assert len(gone) <= marked.count() < len(gone) + 5
+
+
 def test_fact_after_reload_equals_full_build(spark, small_dir):
     t = TaxiTables(spark, small_dir)
     full = gold.trip_fact(silver.silver_trips(silver.silver_audit(ingest.apply_reloads(t.trip_records, t.trip_reloads))))
