@@ -86,10 +86,17 @@ def discover_landing_files(listing: DataFrame, prefix: str = taxi.LANDING_PREFIX
     )
 
 
+def file_names(rows: DataFrame) -> DataFrame:
+    """The files that ``rows`` come from, broadcast in joins: one name per file, however many rows it has.
+
+    Spark sizes them as if each row had a name of its own, and would shuffle both sides by file.
+    """
+    return F.broadcast(rows.select("source_file").distinct())
+
+
 def apply_reloads(raw: DataFrame, reloads: DataFrame) -> DataFrame:
     """RAW after re-deliveries: every file present in ``reloads`` is replaced whole."""
-    files = reloads.select("source_file").distinct()
-    return raw.join(files, "source_file", "left_anti").select(*taxi.RAW_TABLE_COLUMNS).unionByName(
+    return raw.join(file_names(reloads), "source_file", "left_anti").select(*taxi.RAW_TABLE_COLUMNS).unionByName(
         reloads.select(*taxi.RAW_TABLE_COLUMNS))
 
 
@@ -107,8 +114,7 @@ def reload_changes(raw: DataFrame, reloads: DataFrame) -> DataFrame:
     Copies are counted per distinct raw record with a map-side-combined
     aggregate, so a record repeated very often is one row in the shuffle.
     """
-    files = reloads.select("source_file").distinct()
-    old = raw.join(files, "source_file", "left_semi").select("source_file", *taxi.RAW_COLUMNS,
+    old = raw.join(file_names(reloads), "source_file", "left_semi").select("source_file", *taxi.RAW_COLUMNS,
                                                               F.lit(1).alias("__old"), F.lit(0).alias("__new"))
     new = reloads.select("source_file", *taxi.RAW_COLUMNS, F.lit(0).alias("__old"), F.lit(1).alias("__new"))
     per_record = old.unionByName(new).groupBy("source_file", *taxi.RAW_COLUMNS).agg(

@@ -101,6 +101,20 @@ def test_reloads_replace_whole_files_and_bronze_refreshes_only_changed_files(spa
     assert by_file["yellow_tripdata_2025-02.parquet"]._bronze_processed_at == before["yellow_tripdata_2025-02.parquet"]
 
 
+def test_reloads_find_their_files_without_a_shuffle(spark):
+    raw = raw_frame(spark, [base_row(), base_row(source_file="yellow_tripdata_2025-06.parquet")])
+    reloads = raw_frame(spark, [base_row(source_row_number=n) for n in (1, 2)])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        for rows in (ingest.apply_reloads(raw, reloads), ingest.reload_changes(raw, reloads)):
+            assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert ingest.apply_reloads(raw, reloads).count() == 3
+        assert ingest.reload_changes(raw, reloads).first()[1:] == (1, 2, 1, 0, 1)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_full_refresh_drops_files_that_raw_lost(spark, folders):
     _, _, bronze_dir = folders
     rows = [base_row(source_file=f"yellow_tripdata_2025-0{m}.parquet", source_row_number=1, loaded_at=T0) for m in (1, 2)]
