@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from cabflow.plans import bronze, gold, ingest, profiles, quality, reports, silver, sketches, taxi
 from cabflow.plans.layers import Layers
 from cabflow.session import run_folder
+from cabflow.sources.sinks import write_partitioned
 
 
 def _write_read(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = run_folder(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     out = spark.read.parquet(path)
     return out.select(*df.columns)
 
@@ -471,7 +472,7 @@ def withdraw_loaded_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = Layers(spark, folder).tables
     raw_target, bronze_target, fact_target = (run_folder(spark, n) for n in ("raw", "bronze", "published-fact"))
-    _with_strays(spark, folder).write.partitionBy("source_file").parquet(raw_target)
+    write_partitioned(_with_strays(spark, folder), raw_target, "source_file")
 
     def rebuild(side: str) -> tuple[DataFrame, DataFrame]:
         raw = ingest.read_raw(spark, raw_target)
@@ -511,7 +512,7 @@ def apply_file_reloads(spark: SparkSession, folder: str) -> DataFrame:
     """RAW (written partitioned by file) with the re-delivered files replaced whole."""
     layers = Layers(spark, folder)
     target = run_folder(spark, "raw")
-    layers.raw.write.partitionBy("source_file").parquet(target)
+    write_partitioned(layers.raw, target, "source_file")
     ingest.write_reloads(spark, layers.tables.trip_reloads, target)
     return ingest.read_raw(spark, target)
 
@@ -526,7 +527,7 @@ def refresh_bronze_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze built from RAW, then refreshed after the re-deliveries: only changed files are rewritten."""
     layers = Layers(spark, folder)
     raw_target, bronze_target = run_folder(spark, "raw"), run_folder(spark, "bronze")
-    layers.raw.write.partitionBy("source_file").parquet(raw_target)
+    write_partitioned(layers.raw, raw_target, "source_file")
     ingest.refresh_bronze(spark, ingest.read_raw(spark, raw_target), bronze_target)
     ingest.write_reloads(spark, layers.tables.trip_reloads, raw_target)
     ingest.refresh_bronze(spark, ingest.read_raw(spark, raw_target), bronze_target)
@@ -537,7 +538,7 @@ def bronze_refresh_log(spark: SparkSession, folder: str) -> DataFrame:
     """The log of four Bronze refreshes: first build, no change, re-delivered and hand-loaded files, no change."""
     layers = Layers(spark, folder)
     raw_target, target, log = run_folder(spark, "raw"), run_folder(spark, "bronze"), run_folder(spark, "refresh-log")
-    layers.raw.write.partitionBy("source_file").parquet(raw_target)
+    write_partitioned(layers.raw, raw_target, "source_file")
     for new in (None, None, (layers.tables.trip_reloads, layers.tables.trip_strays), None):
         for rows in new or ():
             ingest.write_reloads(spark, rows, raw_target)
@@ -550,7 +551,7 @@ def widen_bronze_schema(spark: SparkSession, folder: str) -> DataFrame:
     carry it, rows of untouched files read NULL."""
     layers = Layers(spark, folder)
     raw_target, bronze_target = run_folder(spark, "raw"), run_folder(spark, "bronze")
-    layers.raw.write.partitionBy("source_file").parquet(raw_target)
+    write_partitioned(layers.raw, raw_target, "source_file")
     ingest.refresh_bronze(spark, ingest.read_raw(spark, raw_target), bronze_target)
     ingest.write_reloads(spark, layers.tables.trip_reloads, raw_target)
     ingest.refresh_bronze(spark, ingest.read_raw(spark, raw_target), bronze_target,
